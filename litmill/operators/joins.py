@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a side only when its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def sized_broadcast(side: DataFrame, bound: DataFrame | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast when ``bound`` (default: ``side``) has at most ``limit`` rows.
+
+    ``bound`` is a cheap frame whose row count is known to cap the size of
+    ``side`` (for example the query table that a derived term table is built
+    from), so checking it does not compute the expensive side.  Above the
+    limit the side is returned unmarked and Spark shuffles both sides.
+    """
+    n = (bound if bound is not None else side).count()
+    return F.broadcast(side) if n <= limit else side
