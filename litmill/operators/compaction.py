@@ -119,7 +119,7 @@ def compact(sets: DataFrame, processed: DataFrame, stored: DataFrame) -> dict[st
     done = parsed.filter(F.col("position").isNull() & F.col("well_formed")).select("set_name")
     return {
         "articles": articles,
-        "memberships": occ.select("set_name", "pmid"),
+        "memberships": occ.select("set_name", "position", "pmid"),
         "rejects": malformed_sets(parsed),
         "processed": done,
     }

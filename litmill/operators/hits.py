@@ -75,10 +75,14 @@ def grouped_hits(lines: DataFrame) -> DataFrame:
     )
 
 
+def merge_with_current(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Every hit pmid with its row of an already built current manifest, or nulls."""
+    return current.join(grouped_hits(lines), "pmid", "right").select(*MERGED_COLUMNS)
+
+
 def merge_hit_lists(lines: DataFrame, manifest_lines: DataFrame) -> DataFrame:
     """Every hit pmid with its current full-text row, or nulls (a right outer join)."""
-    current = mf.current_manifest(manifest_lines)
-    return current.join(grouped_hits(lines), "pmid", "right").select(*MERGED_COLUMNS)
+    return merge_with_current(lines, mf.current_manifest(manifest_lines))
 
 
 def stage_profile(lines: DataFrame, manifest_lines: DataFrame) -> DataFrame:

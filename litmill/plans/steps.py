@@ -1,0 +1,109 @@
+"""Workflow runs that leave tables behind: daily refresh and the full scheduled run.
+
+Each step writes its output under a work folder before the next step reads
+it, and a step whose output is already complete is skipped, so a run that
+stopped part-way resumes where it stopped.  Outputs that readers consume
+are published as complete versions (see :func:`publish_snapshot`).
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from litmill.operators import hits, manifest, mirror, search, vocabulary
+from litmill.sources.sinks import publish_snapshot, read_snapshot, table_exists, write_csv, write_hit_lists, write_table
+from litmill.sources.tables import read_table
+from litmill.streaming import incremental
+from litmill.streaming.core import file_stream
+
+log = logging.getLogger(__name__)
+
+
+def _done(spark: SparkSession, path: str) -> bool:
+    return table_exists(spark, path)
+
+
+def _once(spark: SparkSession, path: str, build) -> str:
+    """Write ``build()`` to ``path`` unless a complete table is already there."""
+    if not _done(spark, path):
+        write_table(build(), path)
+    return path
+
+
+def ingest_landed_lists(spark: SparkSession, landing: str, work: str, pattern: str = "*.parquet") -> str:
+    """Append newly landed file-list lines to the log; returns the log path."""
+    schema = spark.read.parquet(f"{landing.rstrip('/')}/{pattern}").schema
+    stream = file_stream(spark, landing, schema, pattern)
+    log_path = f"{work}/manifest_log"
+    incremental.ingest_manifest(stream, log_path, f"{work}/_checkpoints/manifest_log")
+    return log_path
+
+
+def daily_refresh(spark: SparkSession, landing: str, hit_lines: DataFrame, work: str,
+                  pattern: str = "*.parquet") -> DataFrame:
+    """Ingest new file lists, rewrite the current manifest, rebuild and publish the merged table."""
+    log_path = ingest_landed_lists(spark, landing, work, pattern)
+    incremental.refresh_current_from_log(spark, log_path, f"{work}/current_manifest")
+    current = read_snapshot(spark, f"{work}/current_manifest")
+    publish_snapshot(hits.merge_with_current(hit_lines, current), f"{work}/merged")
+    merged = read_snapshot(spark, f"{work}/merged")
+    stats = [manifest.profile(incremental.read_log(spark, log_path), "manifest_log"),
+             manifest.profile(current, "current_manifest"), manifest.profile(merged, "merged")]
+    for s in stats:
+        log.info("stage %s", s.first())
+    return merged.select(*hits.MERGED_COLUMNS)
+
+
+def refresh_corpus(spark: SparkSession, root: str, work: str, manifest_pattern: str = "manifest_lines.parquet") -> DataFrame:
+    """The whole scheduled run; every step resumes from its written output.
+
+    1. Plan the mirror sync and write the plan.
+    2. Refresh the article file table from landed packages the plan does not drop.
+    3. Append landed file-list lines to the log and rewrite the current manifest.
+    4. Rebuild the query list (CSV with a header, queries first).
+    5. Search all queries and write one hit list per query.
+    6. Merge hits with the current manifest; write the topic corpus as Parquet and CSV.
+    """
+    def t(name: str) -> DataFrame:
+        return read_table(spark, root, name)
+
+    plan_path = _once(spark, f"{work}/sync_plan",
+                      lambda: mirror.sync_plan(t("mirror_listings"), t("local_files")))
+    plan = spark.read.parquet(plan_path)
+
+    def article_files() -> DataFrame:
+        dropped = plan.filter(F.col("action") == "drop").select("archive_name")
+        members = t("archive_members").join(dropped, "archive_name", "left_anti")
+        return mirror.archive_unpack(members)
+
+    _once(spark, f"{work}/article_files", article_files)
+
+    log_path = ingest_landed_lists(spark, root, work, manifest_pattern)
+    if not _done(spark, f"{work}/current_manifest/_latest"):
+        incremental.refresh_current_from_log(spark, log_path, f"{work}/current_manifest")
+    current = read_snapshot(spark, f"{work}/current_manifest")
+
+    vocab_path = _once(spark, f"{work}/vocabulary", lambda: vocabulary.vocabulary_build(t("disorder_files")))
+    vocab = spark.read.parquet(vocab_path)
+    if not _done(spark, f"{work}/queries_csv"):
+        write_csv(vocab.select("query", "name", "slug"), f"{work}/queries_csv")
+
+    queries = vocabulary.distinct_queries(vocab)
+    if not _done(spark, f"{work}/hit_lists"):
+        write_hit_lists(search.local_search(t("abstracts"), queries), f"{work}/hit_lists")
+    found = spark.read.parquet(f"{work}/hit_lists").select("query", "pmid")
+
+    def corpus() -> DataFrame:
+        return search.corpus_by_pmid(found).join(current, "pmid", "left").select(
+            "pmid", "matched_queries", "n_queries", "accession_id", "article_file", "article_path", "license",
+            "manifest_path",
+        )
+
+    corpus_path = _once(spark, f"{work}/topic_corpus", corpus)
+    out = spark.read.parquet(corpus_path)
+    if not _done(spark, f"{work}/topic_corpus_csv"):
+        write_csv(out, f"{work}/topic_corpus_csv")
+    return out

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from litmill.session import build_session  # noqa: E402
+from litmill.session import build_session
 
 
 def data_dir() -> Path:
