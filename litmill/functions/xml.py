@@ -85,7 +85,8 @@ def parse_article_set(doc: str | None) -> tuple[bool, list[tuple[int, int | None
         elif depth == 2 and state["start"] >= 0:
             begin = state["start"]
             pos = p.CurrentByteIndex
-            stop = data.index(b">", pos) + 1
+            # An end tag starts at pos; for an empty-element tag pos is already past it.
+            stop = data.index(b">", pos) + 1 if data.startswith(b"</", pos) else pos
             text = data[begin:stop].decode("utf-8")
             pmid = None
             raw = state["pmid_text"]
