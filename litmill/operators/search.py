@@ -11,7 +11,8 @@ Plan, per job:
 
 1. The distinct terms of all queries (vocabulary-sized, broadcast after a
    size check) filter each document's distinct tokens before any shuffle.
-2. One shuffle by pmid gathers, per document, the query terms it contains.
+2. One shuffle by pmid gathers, per document, the query terms it contains;
+   this is checkpointed, so the corpus is read and tokenised once.
 3. Each query is checked once per candidate document, at its *driver*
    term: the rarest term of each word in its cheapest clause, rarity being
    the corpus document frequency computed from the same shuffle output.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from litmill.functions import text
 from litmill.operators.joins import sized_broadcast
+from litmill.session import work_root
 
 
 def folded_tokens(abstracts: DataFrame) -> Column:
@@ -115,6 +117,19 @@ def any_of_clauses(queries: DataFrame) -> DataFrame:
 # --- matching -----------------------------------------------------------------
 
 
+def materialize(small: DataFrame) -> DataFrame:
+    """Write a frame to the checkpoint folder once and read it back.
+
+    Used for frames that several branches of the search plan read: the
+    query tables (parsed from the vocabulary once per job) and the per-document
+    query terms.  Checkpointing also cuts lineage.
+    """
+    spark = small.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        work_root(spark)
+    return small.checkpoint(eager=True)
+
+
 def _satisfied(clauses: Column, dterms: Column) -> Column:
     return F.forall(
         clauses,
@@ -129,7 +144,7 @@ def match_clauses(doc_terms: DataFrame, query_clauses: DataFrame) -> DataFrame:
     ``(query, clauses array<array<array<string>>>)``.  Queries without
     clauses match nothing.
     """
-    qc = query_clauses.filter(F.size("clauses") > 0)
+    qc = materialize(query_clauses.filter(F.size("clauses") > 0))
     qterms = qc.select(F.explode(F.flatten(F.flatten("clauses"))).alias("term")).distinct()
     word_rows = qc.select("query", F.posexplode("clauses").alias("ci", "clause")).select(
         "query", "ci", F.posexplode("clause").alias("wi", "word")
@@ -139,7 +154,10 @@ def match_clauses(doc_terms: DataFrame, query_clauses: DataFrame) -> DataFrame:
         return sized_broadcast(side, bound=word_rows)
 
     occ = doc_terms.join(small(qterms), "term", "left_semi")
-    dterms = occ.groupBy("pmid").agg(F.collect_set("term").alias("dterms"))
+    # Written once: both the rarity statistics and the candidate check read it,
+    # so the corpus is tokenised a single time and a lost executor recomputes
+    # nothing upstream.
+    dterms = materialize(occ.groupBy("pmid").agg(F.collect_set("term").alias("dterms")))
     df = dterms.select(F.explode("dterms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
     wt = word_rows.select("query", "ci", "wi", F.explode("word").alias("term")).join(df, "term", "left")
