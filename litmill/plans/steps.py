@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmill.operators import hits, manifest, mirror, search, vocabulary
-from litmill.sources.sinks import publish_snapshot, read_snapshot, table_exists, write_csv, write_hit_lists, write_table
+from litmill.sources.sinks import is_complete, publish_snapshot, read_snapshot, write_csv, write_hit_lists, write_table
 from litmill.sources.tables import read_table
 from litmill.streaming import incremental
 from litmill.streaming.core import file_stream
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def _done(spark: SparkSession, path: str) -> bool:
-    return table_exists(spark, path)
+    return is_complete(path)
 
 
 def _once(spark: SparkSession, path: str, build) -> str:

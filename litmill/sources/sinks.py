@@ -25,6 +25,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def is_complete(path: str) -> bool:
+    """True when a Spark write job has committed output at ``path`` (its ``_SUCCESS`` marker exists)."""
+    import os
+
+    from pyarrow import fs
+
+    uri = path if "://" in path else "file://" + os.path.abspath(path)
+    filesystem, base = fs.FileSystem.from_uri(uri)
+    return filesystem.get_file_info(f"{base.rstrip('/')}/_SUCCESS").type == fs.FileType.File
+
+
 def append_new(batch: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``batch`` whose key is not yet in the log at ``path``."""
     spark = batch.sparkSession
