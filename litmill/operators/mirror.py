@@ -103,6 +103,24 @@ def sync_plan(listings: DataFrame, local_files: DataFrame) -> DataFrame:
     )
 
 
+def apply_plan(plan: DataFrame, local_files: DataFrame, mirror_root: str) -> DataFrame:
+    """The local file listing after carrying out ``plan``.
+
+    Dropped file lists disappear, loaded ones appear under
+    ``<mirror_root>/oa_<grp>/xml/``, and every other local file stays.
+    """
+    name = paths.base_name("path")
+    local = local_files.select("path", "size_bytes", "modified_at").withColumn("filelist_name", name)
+    dropped = plan.filter(F.col("action") == "drop").select("filelist_name").distinct()
+    kept = local.join(dropped, "filelist_name", "left_anti").drop("filelist_name")
+    loaded = plan.filter(F.col("action") == "load").select(
+        F.concat(F.lit(mirror_root.rstrip("/") + "/oa_"), F.col("grp"), F.lit("/xml/"), F.col("filelist_name")).alias("path"),
+        F.lit(0).cast("long").alias("size_bytes"),
+        F.current_timestamp().alias("modified_at"),
+    )
+    return kept.unionByName(loaded).dropDuplicates(["path"])
+
+
 # --- package overlays ----------------------------------------------------------
 
 

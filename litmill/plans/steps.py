@@ -33,6 +33,18 @@ def _once(spark: SparkSession, path: str, build) -> str:
     return path
 
 
+def quarantine_manifest_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write the problem lines to a quarantine table; every line still flows on unchanged."""
+    write_table(manifest.manifest_validation(lines), path)
+    return lines
+
+
+def quarantine_hit_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write hit-list lines that are not ids, and bad headers, to a quarantine table; return the counted hits."""
+    write_table(hits.hit_list_validation(lines), path)
+    return hits.counted_hits(lines)
+
+
 def ingest_landed_lists(spark: SparkSession, landing: str, work: str, pattern: str = "*.parquet") -> str:
     """Append newly landed file-list lines to the log; returns the log path."""
     schema = spark.read.parquet(f"{landing.rstrip('/')}/{pattern}").schema

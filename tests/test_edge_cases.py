@@ -144,3 +144,17 @@ def test_response_statuses_and_rank(spark):
     assert [rep[k][2] for k in "bcde"] == [2, 3, 4, 5]
     share = responses.zero_hit_share(rs).first()
     assert (share["zero_hit_queries"], share["total_queries"], share["zero_hit_pct"]) == (4, 5, 80.0)
+
+
+def test_plan_applied_leaves_nothing_to_load(spark):
+    from conftest import data_dir
+    from litmill.sources.tables import read_table
+
+    root = str(data_dir() / "sf0.01")
+    listings, local = read_table(spark, root, "mirror_listings"), read_table(spark, root, "local_files")
+    plan = mirror.sync_plan(listings, local)
+    assert plan.filter(F.col("action") == "load").count() > 0
+    after = mirror.apply_plan(plan, local, "/mirror/pmc_oa")
+    replan = mirror.sync_plan(listings, after)
+    assert replan.filter(F.col("action") == "load").count() == 0
+    assert replan.filter(F.col("action") == "drop").count() == 0
