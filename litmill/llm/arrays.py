@@ -75,13 +75,12 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RollingHash:
-    """Hashes of byte ranges of one buffer."""
+    """Hashes of ranges of one buffer of bytes or of one array of 64-bit names."""
 
     def __init__(self, data: np.ndarray, fold_case: bool = False):
-        values = (_VALUES_FOLDED if fold_case else _VALUES)[data]
-        values *= _power(_BASE, len(data))
+        values = (_VALUES_FOLDED if fold_case else _VALUES)[data] if data.dtype == np.uint8 else data
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(values, out=self.sums[1:])
+        np.cumsum(values * _power(_BASE, len(data)), out=self.sums[1:])
 
     def ranges(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A hash of the bytes in each range; equal bytes give equal hashes wherever they stand."""
