@@ -7,8 +7,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from litmill.llm import ngram_join, repeats
+from litmill.llm import conversations, mixing, ngram_join, quality_rules, repeats, sharding
+from litmill.llm.numbering import numbered
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +41,37 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.find_repeats(_documents(spark, folder).select("doc_id", "text"), 200).mapInArrow(
         _kept_digests, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
+
+
+def longest_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged conversation that no other log continues, as one text."""
+    return conversations.rendered(conversations.longest_logs(spark.read.parquet(f"{folder}/conversations.parquet")))
+
+
+def shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards, and where they go when one is added."""
+    tree = sharding.Tree.even(regions=3, racks=2, shards=4)
+    rows = _documents(spark, folder).select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), tree).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), tree.grown()).alias("grown_shard"),
+    )
+    placed = numbered(rows, "shard", [F.col("doc_id"), F.col("text_crc32")], "slot")
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The order of all documents that mixes the sources by the square root of their size."""
+    rows = _documents(spark, folder).select("doc_id", "source")
+    return mixing.mixed(rows, {s: n**0.5 for s, n in mixing.source_counts(rows).items()})
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it is kept."""
+    trusted = spark.read.parquet(f"{folder}/labels.parquet").filter("quality = 1")
+    return quality_rules.judged(_documents(spark, folder).select("doc_id", "text"), trusted).select(
+        "doc_id", *(f"quality.{c}" for c in (
+            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")))
