@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litmill.llm import conversations, mixing, ngram_join, quality_rules, repeats, sharding
+from litmill.llm import classifier, conversations, mixing, ngram_join, quality_rules, repeats, sharding
 from litmill.llm.numbering import numbered
 
 
@@ -75,3 +75,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judged(_documents(spark, folder).select("doc_id", "text"), trusted).select(
         "doc_id", *(f"quality.{c}" for c in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is of high quality, learned from two thirds of the labels."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    documents = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out)
+    model = classifier.train(classifier.training_rows(documents, labels, "quality"))
+    return classifier.scored(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
