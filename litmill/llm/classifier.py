@@ -1,7 +1,8 @@
 """A document classifier on learned embeddings of hashed words and character n-grams.
 
 Every word and every run of three and of four bytes is hashed to a row of an
-embedding table.  A document is the mean of its rows, and a softmax layer turns
+embedding table, and so is the number of words since the same word stood before,
+which shows text that repeats itself.  A document is the mean of its rows, and a softmax layer turns
 the mean into class probabilities.  Table and layer are trained together by
 stochastic gradient descent in numpy.
 
@@ -19,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litmill.llm.arrays import RollingHash, lists, slices, text_buffer, word_hashes
+from litmill.llm.arrays import RollingHash, lists, mix, slices, text_buffer, word_hashes
 
 ROWS = 1 << 16
 DIMENSIONS = 8
-EPOCHS = 8
-RATE = 4.0
+EPOCHS = 5
+RATE = 2.0
+# Words that a repeated word is looked for in.
+REPEAT_WORDS = 8
 # Labelled documents used for training, at most; those with the smallest hash of their id.
 TRAINING_DOCUMENTS = 3000
 _BITS = np.uint64(64 - 16)
@@ -34,7 +37,11 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, n
     """Kinds of features: the table row of each, and where each text's begin."""
     rolling = RollingHash(data)
     words, first = word_hashes(data, offsets, fold_case=False)
-    kinds = [((words >> _BITS).astype(np.int32), first)]
+    text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    since = np.zeros(len(words), np.uint64)
+    for back in range(REPEAT_WORDS, 0, -1):
+        since[back:][(words[back:] == words[:-back]) & (text_of[back:] == text_of[:-back])] = back
+    kinds = [((words >> _BITS).astype(np.int32), first), ((mix(since) >> _BITS).astype(np.int32), first)]
     for width in (3, 4):
         grams = (rolling.windows(width) >> _BITS).astype(np.int32)
         # A run of bytes counts for the text that it starts in; the last ones of a text reach into the next.
@@ -88,7 +95,7 @@ def train(labelled: DataFrame, seed: int = 7) -> tuple[np.ndarray, float]:
             power = np.exp(mean @ layer + offset - np.max(mean @ layer + offset))
             error = power / power.sum()
             error[labels[i]] -= 1
-            error *= min(weigh[labels[i]], 10) * rate
+            error *= min(weigh[labels[i]], 4) * rate
             embedding[row] -= share[:, None] * (layer @ error)
             layer -= np.outer(mean, error)
             offset -= 0.1 * error

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litmill.llm import classifier, conversations, mixing, ngram_join, quality_rules, repeats, sharding
+from litmill.llm import byte_bpe, classifier, conversations, mixing, ngram_join, quality_rules, repeats, sharding, token_counts
 from litmill.llm.numbering import numbered
 
 
@@ -86,3 +87,28 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.scored(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def text_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and whether they are more than a context of 2048."""
+    counts = token_counts.token_counts(_documents(spark, folder), _tokenizer("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def _id_digest(ids: pa.Array) -> pa.Array:
+    at, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
+    return pa.array([hashlib.sha256(values[a:b].tobytes()).hexdigest() for a, b in zip(at[:-1], at[1:])])
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the ids of each document and of the bytes decoded from them."""
+    vocabulary = byte_bpe.Vocabulary.read(_tokenizer("byte_bpe_50k.tiktoken"))
+    ids = byte_bpe.encoded(_documents(spark, folder).select("doc_id", "text"), vocabulary).select("doc_id", "ids")
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(_id_digest, "string")("ids").alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
