@@ -135,6 +135,25 @@ def shingle_sets(words: np.ndarray, first: np.ndarray, width: int) -> list[np.nd
     return out
 
 
+def complete_groups(batches: Iterator[pa.RecordBatch], key: str, limit: int = 2 * SLICE_BYTES) -> Iterator[pa.Table]:
+    """Rows that come sorted by ``key``, as tables of about ``limit`` bytes that never part equal keys."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size < limit:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        cut = int(np.searchsorted(table.column(key).to_numpy(), table.column(key)[-1].as_py()))
+        if cut:
+            yield table.slice(0, cut)
+        held = table.slice(cut).to_batches()
+        size = sum(b.nbytes for b in held)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def lists(values: np.ndarray, lengths: np.ndarray | list[int], kind: pa.DataType) -> pa.Array:
     """An Arrow list column from its flat values and the length of each row's list."""
     offsets = np.zeros(len(lengths) + 1, dtype=np.int32)

@@ -4,14 +4,15 @@
 2. Classes are partitioned into groups that no link can cross.  Two sets that
    are similar enough differ in at most ``d`` shingles.  Shingles are dealt to
    more than ``d`` bins by hash, so similar sets agree on a whole bin, and
-   classes that share a bin's content belong to one group.
+   classes that share a bin's content may be similar.  If they are, counts of
+   their shingles by hash differ by no more than ``d`` either; classes that
+   pass both tests belong to one group.
 3. Within a group, members are cut into small blocks.  The matrix holds each
    block's union of shingles; the overlap of a query with the union bounds its
    overlap with every member, and only blocks that could hold a partner are
    opened and compared exactly.
 
-A bin holds several shingles, so a passage that many documents share does not
-bring them together.  Groups too large for one task are split into pairs of
+A passage that many documents share therefore does not bring them together.  Groups too large for one task are split into pairs of
 parts; links are returned as a spanning forest, never as all pairs.
 """
 
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litmill.llm.arrays import lists, mix, shingle_sets, slices, text_buffer, word_hashes
+from litmill.llm.arrays import complete_groups, lists, mix, shingle_sets, slices, text_buffer, word_hashes
 from litmill.operators.components import connected_components
 from litmill.session import stored
 
@@ -35,6 +36,9 @@ PART_ROWS = 256
 BLOCK_ROWS = 16
 # Largest set size of each size class, as a multiple of the one before.
 _SIZE_STEP = 1.6
+# Counters of a set's shingles by hash.
+COUNTERS = 64
+_COUNTER_BITS = np.uint64(58)
 
 
 def _signature(shingles: np.ndarray) -> int:
@@ -84,36 +88,85 @@ def bin_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Set size, class and keys of each document; a task gives the keys of a class once."""
-    seen: set[int] = set()
+def _described(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Set size, class and shingle counts of each document."""
     for batch in batches:
         for part in slices(batch):
             words, first = word_hashes(*text_buffer(part.column("text")))
-            sizes, classes, keys = [], [], []
-            for shingles in shingle_sets(words, first, width):
-                name = _signature(shingles) if len(shingles) else None
-                sizes.append(len(shingles))
-                classes.append(name)
-                keys.append(bin_keys(shingles, percent) if name not in seen else np.zeros(0, np.int64))
-                seen.add(name)
+            sets = shingle_sets(words, first, width)
+            counts = [np.minimum(np.bincount((s >> _COUNTER_BITS).astype(np.int64), minlength=COUNTERS), 255).astype(np.uint8).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 lists(np.concatenate(keys), [len(k) for k in keys], pa.int64())],
-                names=["doc_id", "n_shingles", "class", "keys"],
+                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_signature(s) if len(s) else None for s in sets], pa.int64()), pa.array(counts, pa.binary())],
+                names=["doc_id", "n_shingles", "class", "counts"],
             )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by key: link each with the next one that has the same key."""
-    last_key, last_class = np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _keyed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The bin keys of each document; a task gives those of a class once."""
+    seen: set[int] = set()
     for batch in batches:
-        key = np.concatenate([last_key, batch.column("key").to_numpy()])
-        name = np.concatenate([last_class, batch.column("class").to_numpy()])
-        same = (key[1:] == key[:-1]) & (name[1:] != name[:-1])
-        pairs = np.unique(np.stack([name[:-1][same], name[1:][same]]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-        last_key, last_class = key[-1:], name[-1:]
+        for part in slices(batch):
+            names, keys = [], []
+            for shingles in shingle_sets(*word_hashes(*text_buffer(part.column("text"))), width):
+                name = _signature(shingles)
+                if name not in seen:
+                    seen.add(name)
+                    keys.append(bin_keys(shingles, percent))
+                    names.append(np.full(len(keys[-1]), name))
+            if keys:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(names))], names=["key", "class"])
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by key and class: keep one of each whose key has more classes."""
+    for table in complete_groups(batches, "key"):
+        key, name = table.column("key").to_numpy(), table.column("class").to_numpy()
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (name[1:] != name[:-1])])
+        key, name = key[new], name[new]
+        same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+        keep = same[1:] | same[:-1]
+        yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(name[keep])], names=["key", "class"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by key: connect classes with one key whose counts allow for a link."""
+    for table in complete_groups(batches, "key"):
+        key, name, size = (table.column(c).to_numpy() for c in ("key", "class", "n_shingles"))
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16)
+        label, pairs, back = np.arange(len(key)), [], 1
+        low = np.flatnonzero(key[back:] == key[:-back])
+        while len(low):
+            for some in np.array_split(low, len(low) // 20_000 + 1):
+                some = some[label[some] != label[some + back]]
+                differ = np.abs(counts[some] - counts[some + back]).sum(axis=1)
+                near = some[(100 + percent) * differ <= (100 - percent) * (size[some] + size[some + back])]
+                pairs.append(np.stack([name[near], name[near + back]]))
+                # Equal labels mean connected by pairs given so far.
+                label[near + back] = label[near]
+            back += 1
+            low = low[low + back < len(key)]
+            low = low[key[low + back] == key[low]]
+        found = np.unique(np.concatenate(pairs, axis=1), axis=1) if pairs else np.zeros((2, 0), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+
+
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose ends are connected by pairs given before."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    for batch in batches:
+        kept = []
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            if (x := top(a)) != (y := top(b)):
+                above[max(x, y)] = min(x, y)
+                kept.append((x, y))
+        yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
 def _member_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -193,13 +246,21 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
         raise ValueError("percent must be between 80 and 100")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(
-        texts.mapInArrow(partial(_describe, width=width, percent=percent),
-                         "doc_id long, n_shingles long, class long, keys array<long>"),
-        "shingle-classes",
+        texts.mapInArrow(partial(_described, width=width), "doc_id long, n_shingles long, class long, counts binary"), "shingle-classes"
+    )
+    classes = described.filter("class is not null").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts")
+    )
+    keys = texts.mapInArrow(partial(_keyed, width=width, percent=percent), "key long, class long")
+    shared = keys.repartition("key").sortWithinPartitions("key", "class").mapInArrow(_shared, "key long, class long")
+    alike = (
+        shared.join(classes.select("class", "n_shingles", "counts"), "class")
+        .repartition("key").sortWithinPartitions("key").mapInArrow(partial(_alike, percent=percent), "a long, b long")
     )
-    keys = described.select(F.explode("keys").alias("key"), "class").repartition("key").sortWithinPartitions("key")
-    groups = connected_components(keys.mapInArrow(_neighbours, "a long, b long"), "a", "b")
-    links = connected_components(_compare(texts, described, groups, lambda table: _links(table, percent), width), "a", "b")
+    # Pairs repeat what others say in many ways; a few tasks thin them out before the first star step.
+    few = max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
+    groups = connected_components(alike.distinct().coalesce(few).mapInArrow(_forest, "a long, b long"), "a", "b")
+    links = connected_components(_compare(texts, classes, groups, lambda table: _links(table, percent), width), "a", "b")
     named = described.select("doc_id", "n_shingles", "class").join(
         links.select(F.col("node").alias("class"), "component"), "class", "left"
     ).select("doc_id", "n_shingles", F.coalesce("component", "class").alias("component"))
@@ -209,15 +270,14 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     )
 
 
-def _compare(texts: DataFrame, described: DataFrame, groups: DataFrame, links: Callable[[pa.Table], pa.Table],
+def _compare(texts: DataFrame, classes: DataFrame, groups: DataFrame, links: Callable[[pa.Table], pa.Table],
              width: int) -> DataFrame:
     """Compare the classes of each group, a pair of parts at a time."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
-    standing = described.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     members = (
         groups.join(sizes, "component")
         .select(F.col("node").alias("class"), F.col("component").alias("group"), "parts")
-        .join(standing, "class")
+        .join(classes.select("class", "doc_id"), "class")
     )
     sets = texts.join(members, "doc_id").select("text", "class", "group", "parts").mapInArrow(
         partial(_member_sets, width=width), "group long, parts int, class long, shingles array<long>"

@@ -22,12 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litmill.llm.arrays import RollingHash, slices, text_buffer
+from litmill.llm.arrays import RollingHash, complete_groups, slices, text_buffer
 
 # Bytes of an anchor; windows shorter than two anchors are not supported.
 ANCHOR_BYTES = 40
-# Bytes of context that are compared at once.
-_CHUNK_BYTES = 1 << 21
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -133,18 +131,8 @@ def _compare(table: pa.Table, threshold: int) -> pa.RecordBatch:
 
 def _spans(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by anchor: compare those of complete anchors, many anchors at once."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.get_total_buffer_size() for b in held) < _CHUNK_BYTES:
-            continue
-        table = pa.Table.from_batches(held).combine_chunks()
-        cut = int(np.searchsorted(table.column("anchor").to_numpy(), table.column("anchor")[-1].as_py()))
-        if cut:
-            yield _compare(table.slice(0, cut), threshold)
-        held = table.slice(cut).to_batches()
-    if held:
-        yield _compare(pa.Table.from_batches(held), threshold)
+    for table in complete_groups(batches, "anchor"):
+        yield _compare(table, threshold)
 
 
 def find_repeats(documents: DataFrame, threshold: int = 200) -> DataFrame:
