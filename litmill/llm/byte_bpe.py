@@ -36,6 +36,8 @@ COMMON = 20_000
 LONGEST_COMMON = 64
 # Pieces of text whose ids a task remembers.
 MEMORY_PIECES = 300_000
+# Texts that are encoded at once.
+BATCH_TEXTS = 1000
 _NONE = 1 << 30
 _TABLE = 1 << 16
 
@@ -111,8 +113,8 @@ def fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
     return F.when(F.size(word) < 2, word).otherwise(F.aggregate(F.sequence(F.lit(2), F.size(word)), word, merge))
 
 
-def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
-    """The ids of many words at once: each round merges the pairs of lowest rank in every word."""
+def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
+    """The ids of many words at once, as 32-bit integers: each round merges the pairs of lowest rank in every word."""
     keys, formed = vocabulary.pairs
     ids = vocabulary.of_byte[np.frombuffer(b"".join(words), np.uint8)]
     of = np.repeat(np.arange(len(words)), [len(w) for w in words])
@@ -136,8 +138,9 @@ def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
         keep &= ~over
         ids, of = ids[keep], of[keep]
     ids, of = np.concatenate([*done_ids, ids]), np.concatenate([*done_of, of])
-    order = np.argsort(of, kind="stable")
-    return np.split(ids[order].astype(np.int32), np.cumsum(np.bincount(of, minlength=len(words)))[:-1])
+    flat = ids[np.argsort(of, kind="stable")].astype(np.int32).tobytes()
+    ends = (4 * np.cumsum(np.bincount(of, minlength=len(words)))).tolist()
+    return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class _Encoder:
@@ -147,7 +150,7 @@ class _Encoder:
     _RUN = re.compile(r"\s\s")
 
     def __init__(self, vocabulary: Vocabulary, common: dict[str, bytes]):
-        self.vocabulary, self.words, self.seen = vocabulary, dict(common), {}
+        self.vocabulary, self.common, self.words, self.seen = vocabulary, common, dict(common), {}
 
     def _pieces(self, text: str) -> list[str]:
         if self.vocabulary.pattern != PATTERN or self._RUN.search(text):
@@ -159,12 +162,14 @@ class _Encoder:
         """The ids of each text as 32-bit integers."""
         if len(self.seen) > MEMORY_PIECES:
             self.seen.clear()
+            self.words = dict(self.common)
         pieces = [self._pieces(t) for t in texts]
         new = {p: self.vocabulary.words.findall(p) for p in set().union(*pieces) if p not in self.seen}
         unknown = list({w for words in new.values() for w in words if w not in self.words})
-        fresh = dict(zip(unknown, (x.tobytes() for x in merge_words([w.encode() for w in unknown], self.vocabulary)))) if unknown else {}
+        if unknown:
+            self.words.update(zip(unknown, merge_words([w.encode() for w in unknown], self.vocabulary)))
         for piece, words in new.items():
-            self.seen[piece] = b"".join([fresh.get(w) or self.words[w] for w in words])
+            self.seen[piece] = self.words[words[0]] if len(words) == 1 else b"".join([self.words[w] for w in words])
         return [b"".join(map(self.seen.__getitem__, p)) for p in pieces]
 
 
@@ -186,8 +191,8 @@ def encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(first.value, common.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
                 found = encoder.encode([t or "" for t in part.column("text").to_pylist()])
                 yield part.append_column("ids", lists(np.frombuffer(b"".join(found), np.int32), [len(f) // 4 for f in found], pa.int32()))
 
@@ -196,9 +201,18 @@ def encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for."""
-    tokens = vocabulary.tokens
+    table = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
+    sizes = np.array([len(t) for t in vocabulary.tokens], np.int64)
+    places = np.cumsum(sizes) - sizes
 
-    def join(column: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else b"".join([tokens[i] for i in row]) for row in column.to_pylist()], pa.binary())
+    def join(row: np.ndarray) -> bytes:
+        size = sizes[row]
+        # Where each byte stands in the table: its token's place and its own in the token.
+        shift = np.repeat(places[row] - (np.cumsum(size) - size), size)
+        return table[shift + np.arange(len(shift))].tobytes()
 
-    return F.arrow_udf(join, "binary")(ids)
+    def join_all(column: pa.Array) -> pa.Array:
+        values, at = column.values.to_numpy(), column.offsets.to_numpy()
+        return pa.array([join(values[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary(), mask=column.is_null().to_numpy(zero_copy_only=False))
+
+    return F.arrow_udf(lambda column: join_all(column), "binary")(ids)
