@@ -35,7 +35,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 COMMON = 20_000
 LONGEST_COMMON = 64
 # Pieces of text whose ids a task remembers.
-MEMORY_PIECES = 300_000
+MEMORY_PIECES = 200_000
 # Texts that are encoded at once.
 BATCH_TEXTS = 1000
 _NONE = 1 << 30
