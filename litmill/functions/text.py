@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Letters that do not decompose under NFD but still fold, as the search
 # semantics require: sharp s, ash and slashed o.
-SPECIAL_FOLDS = (("ß", "ss"), ("æ", "ae"), ("ø", "o"))
+SPECIAL_FOLDS = (("ß", "ss"), ("æ", "ae"), ("ø", "o"), ("ẞ", "SS"), ("Æ", "AE"), ("Ø", "O"))
 
 # Tokens are maximal runs of these characters in folded, lower-cased text.
 TOKEN_PATTERN = "[a-z0-9]+"

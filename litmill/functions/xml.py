@@ -21,6 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def whole_number(text: str) -> int | None:
+    """The value of a run of ASCII digits that fits a long, whatever its leading zeros."""
+    digits = text.lstrip("0")
+    if not text or not text.isascii() or not text.isdigit() or len(digits) > 19:
+        return None
+    value = int(digits or "0")
+    return value if value < 1 << 63 else None
+
+
 def _parser() -> expat.XMLParserType:
     p = expat.ParserCreate()
     p.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_NEVER)
@@ -92,8 +101,8 @@ def parse_article_set(doc: str | None) -> tuple[bool, list[tuple[int, int | None
             raw = state["pmid_text"]
             if raw is not None:
                 raw = raw.strip()
-                if raw.isascii() and raw.isdigit() and len(raw) < 19:
-                    pmid = int(raw)
+                if (n := whole_number(raw)) is not None:
+                    pmid = n
             out.append((len(out) + 1, pmid, text))
             state["start"] = -1
         depth -= 1
@@ -208,9 +217,8 @@ def parse_count(doc: str | None) -> tuple[str, int]:
     text = "".join(state["buf"]).strip()
     if not text:
         return "empty_count", 0
-    if not (text.isascii() and text.isdigit()) or len(text) > 18:
-        return "non_numeric", 0
-    return "ok", int(text)
+    n = whole_number(text)
+    return ("non_numeric", 0) if n is None else ("ok", n)
 
 
 # --- Spark wrappers ---------------------------------------------------------

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litmill.functions import paths, xml
-from litmill.operators.joins import sized_broadcast
 
 # Separators of index-page tokens: quotes, angle brackets, slash, white space.
 LISTING_SEPARATORS = r"""["'<>/\s]+"""
@@ -97,7 +96,7 @@ def sync_plan(listings: DataFrame, local_files: DataFrame) -> DataFrame:
         .when(F.col("in_remote") & ~F.col("in_local"), F.lit("load"))
         .otherwise(F.lit("keep"))
     )
-    return both.join(F.broadcast(stale), "grp").select(
+    return both.join(stale, "grp").select(
         "grp", "filelist_name", "kind", "package_date", paths.archive_for_list("filelist_name").alias("archive_name"),
         "in_remote", "in_local", action.alias("action"),
     )
@@ -180,7 +179,7 @@ def collect_articles(merged: DataFrame, members: DataFrame) -> DataFrame:
         F.col("article_file").alias("member_path"),
     )
     keys = wanted.select("grp", "member_path").distinct()
-    needed = with_package_keys(members).join(sized_broadcast(keys), ["grp", "member_path"], "left_semi")
+    needed = with_package_keys(members).join(keys, ["grp", "member_path"], "left_semi")
     files = archive_unpack(needed.drop("grp", "package_date")).select(
         "grp", "member_path", "content", "member_bytes", F.lit(True).alias("_found")
     )

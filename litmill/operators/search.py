@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litmill.functions import text
-from litmill.operators.joins import sized_broadcast
 from litmill.session import work_root
 
 
@@ -150,10 +149,7 @@ def match_clauses(doc_terms: DataFrame, query_clauses: DataFrame) -> DataFrame:
         "query", "ci", F.posexplode("clause").alias("wi", "word")
     )
 
-    def small(side: DataFrame) -> DataFrame:
-        return sized_broadcast(side, bound=word_rows)
-
-    occ = doc_terms.join(small(qterms), "term", "left_semi")
+    occ = doc_terms.join(qterms, "term", "left_semi")
     # Written once: both the rarity statistics and the candidate check read it,
     # so the corpus is tokenised a single time and a lost executor recomputes
     # nothing upstream.
@@ -173,7 +169,7 @@ def match_clauses(doc_terms: DataFrame, query_clauses: DataFrame) -> DataFrame:
         "query", "dset", "clauses", F.explode("dset").alias("term")
     )
 
-    cand = dterms.select("pmid", "dterms", F.explode("dterms").alias("term")).join(small(drivers), "term")
+    cand = dterms.select("pmid", "dterms", F.explode("dterms").alias("term")).join(drivers, "term")
     first_driver = F.col("term") == F.array_min(F.filter("dset", lambda d: F.array_contains(F.col("dterms"), d)))
     return cand.filter(first_driver & _satisfied(F.col("clauses"), F.col("dterms"))).select("query", "pmid")
 

@@ -5,8 +5,8 @@ minimum per hash function), so no hit set is ever collected.  Banding turns
 similar signatures into shared bucket keys; candidate pairs come from
 buckets, never from all pairs of labels.
 
-Connected components use iterative min-label propagation over the
-label-pmid graph, cutting lineage with ``checkpoint()`` every round.
+Connected components link each label to the smallest label of every article it
+holds, and contract those links (see :mod:`litmill.operators.components`).
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litmill.operators import components
+
 
 def minhash_signatures(sets: DataFrame, key: str, item: str, num_hashes: int) -> DataFrame:
     """``(key, sig array<long>)``: the minimum of ``num_hashes`` seeded hashes per key."""
@@ -55,29 +57,11 @@ def similar_pairs(sets: DataFrame, key: str = "label", item: str = "pmid", bands
     )
 
 
-def connected_components(edges: DataFrame, node: str = "label", via: str = "pmid", max_rounds: int = 100) -> DataFrame:
-    """``(node, component)``: the smallest node reachable through shared ``via`` values.
-
-    Each round sends every node's component to its ``via`` values and back,
-    keeping minima; it stops when no component changes.
-    """
-    spark = edges.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        from litmill.session import work_root
-
-        work_root(spark)
-    e = edges.select(node, via).distinct().checkpoint()
-    comp = e.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        by_via = e.join(comp, node).groupBy(via).agg(F.min("component").alias("c"))
-        back = e.join(by_via, via).groupBy(node).agg(F.min("c").alias("c"))
-        new = comp.join(back, node, "left").select(
-            node, F.least(F.col("component"), F.coalesce(F.col("c"), F.col("component"))).alias("component")
-        ).checkpoint()
-        changed = new.join(comp.withColumnRenamed("component", "old"), node).filter(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        comp = new
-        if changed == 0:
-            break
-    return comp
+def connected_components(sets: DataFrame, node: str = "label", via: str = "pmid") -> DataFrame:
+    """``(node, component)``: the smallest node reachable through shared ``via`` values."""
+    e = sets.select(node, via).distinct()
+    least = e.groupBy(via).agg(F.min(node).alias("_least"))
+    linked = components.connected_components(e.join(least, via), node, "_least")
+    return e.select(node).distinct().join(linked.withColumnRenamed("node", node), node, "left").select(
+        node, F.coalesce("component", node).alias("component")
+    )

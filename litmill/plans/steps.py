@@ -1,8 +1,9 @@
 """Workflow runs that leave tables behind: daily refresh and the full scheduled run.
 
-Each step writes its output under a work folder before the next step reads
-it, and a step whose output is already complete is skipped, so a run that
-stopped part-way resumes where it stopped.  Outputs that readers consume
+Each step writes its output before the next step reads it.  The full run keeps
+its outputs in a folder named after the state of its input files, and skips the
+steps that are complete there: a run that stopped resumes, a run with nothing
+new changes nothing, and new input starts every step afresh.  Outputs that readers consume
 are published as complete versions (see :func:`publish_snapshot`).
 """
 
@@ -33,6 +34,13 @@ def _once(spark: SparkSession, path: str, build) -> str:
     return path
 
 
+def input_state(spark: SparkSession, root: str) -> str:
+    """A name for the files under ``root`` as they are now, by path, size and time of change."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    row = files.agg(F.count(F.lit(1)), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def quarantine_manifest_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write the problem lines to a quarantine table; every line still flows on unchanged."""
     write_table(manifest.manifest_validation(lines), path)
@@ -70,7 +78,9 @@ def daily_refresh(spark: SparkSession, landing: str, hit_lines: DataFrame, work:
 
 
 def refresh_corpus(spark: SparkSession, root: str, work: str, manifest_pattern: str = "manifest_lines.parquet") -> DataFrame:
-    """The whole scheduled run; every step resumes from its written output.
+    """The whole scheduled run over what has landed in ``root``; call it again with the same ``work`` folder.
+
+    Every step resumes from its written output as long as the input files stay the same.
 
     1. Plan the mirror sync and write the plan.
     2. Refresh the article file table from landed packages the plan does not drop.
@@ -82,6 +92,7 @@ def refresh_corpus(spark: SparkSession, root: str, work: str, manifest_pattern:
     def t(name: str) -> DataFrame:
         return read_table(spark, root, name)
 
+    log_folder, work = work, f"{work}/runs/{input_state(spark, root)}"
     plan_path = _once(spark, f"{work}/sync_plan",
                       lambda: mirror.sync_plan(t("mirror_listings"), t("local_files")))
     plan = spark.read.parquet(plan_path)
@@ -93,7 +104,7 @@ def refresh_corpus(spark: SparkSession, root: str, work: str, manifest_pattern:
 
     _once(spark, f"{work}/article_files", article_files)
 
-    log_path = ingest_landed_lists(spark, root, work, manifest_pattern)
+    log_path = ingest_landed_lists(spark, root, log_folder, manifest_pattern)
     if not _done(spark, f"{work}/current_manifest/_latest"):
         incremental.refresh_current_from_log(spark, log_path, f"{work}/current_manifest")
     current = read_snapshot(spark, f"{work}/current_manifest")
@@ -104,9 +115,9 @@ def refresh_corpus(spark: SparkSession, root: str, work: str, manifest_pattern:
         write_csv(vocab.select("query", "name", "slug"), f"{work}/queries_csv")
 
     queries = vocabulary.distinct_queries(vocab)
-    if not _done(spark, f"{work}/hit_lists"):
+    if not _done(spark, f"{work}/hit_lists/_latest"):
         write_hit_lists(search.local_search(t("abstracts"), queries), f"{work}/hit_lists")
-    found = spark.read.parquet(f"{work}/hit_lists").select("query", "pmid")
+    found = read_snapshot(spark, f"{work}/hit_lists").select("query", "pmid")
 
     def corpus() -> DataFrame:
         return search.corpus_by_pmid(found).join(current, "pmid", "left").select(

@@ -8,6 +8,7 @@ archive fails the job, naming the archive.
 
 from __future__ import annotations
 
+import gzip
 import tarfile
 import zlib
 from collections.abc import Iterator
@@ -34,20 +35,42 @@ def _open(uri: str):
     from pyarrow import fs
 
     filesystem, path = fs.FileSystem.from_uri(uri)
-    return filesystem.open_input_stream(path)
+    return filesystem.open_input_stream(path, compression=None)
+
+
+class _Unpacked:
+    """The decompressed bytes of a package; remembers where the last byte other than zero ended."""
+
+    def __init__(self, raw):
+        self.file, self.size, self.filled = gzip.GzipFile(fileobj=raw), 0, 0
+
+    def read(self, n: int) -> bytes:
+        data = self.file.read(n)
+        if used := len(data.rstrip(b"\0")):
+            self.filled = self.size + used
+        self.size += len(data)
+        return data
+
+    def finish(self, end: int) -> None:
+        """Read to the end, which tests the checksum; members must end at ``end`` with two empty blocks after them."""
+        while self.read(1 << 20):
+            pass
+        if self.filled > end or self.size < end + 2 * tarfile.BLOCKSIZE:
+            raise tarfile.ReadError("no proper end of the archive")
 
 
 def _members(uri: str) -> Iterator[tuple]:
     name = uri.rsplit("/", 1)[-1]
     try:
-        with _open(uri) as raw, tarfile.open(fileobj=raw, mode="r|gz") as tar:
+        with _open(uri) as raw, tarfile.open(fileobj=(unpacked := _Unpacked(raw)), mode="r|") as tar:
             for m in tar:
                 if not m.isfile():
                     continue
                 data = tar.extractfile(m).read()
                 yield (name, m.name, len(data), datetime.fromtimestamp(m.mtime, tz=timezone.utc),
-                       data.decode("utf-8", errors="replace"))
-    except (tarfile.TarError, zlib.error, EOFError, OSError) as e:
+                       data.decode("utf-8"))
+            unpacked.finish(tar.offset)
+    except (UnicodeDecodeError, tarfile.TarError, zlib.error, EOFError, OSError) as e:
         raise RuntimeError(f"damaged archive {uri}: {e}") from e
 
 

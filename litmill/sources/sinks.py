@@ -10,6 +10,8 @@ the log, so replays add nothing.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +45,9 @@ def append_new(batch: DataFrame, path: str, keys: list[str], partition_by: list[
     if table_exists(spark, path):
         on = list(dict.fromkeys((partition_by or []) + keys))
         existing = spark.read.parquet(path).select(*on)
-        new = new.join(existing, on, "left_anti")
+        # File names without a date or group leave partition columns null; those rows count as seen too.
+        same = reduce(and_, (new[c].eqNullSafe(existing[c]) for c in on))
+        new = new.join(existing, same, "left_anti")
     w = new.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -73,37 +77,37 @@ def write_hit_lists(hits: DataFrame, path: str) -> str:
     """One id list per query, keyed by a hash of the query text.
 
     Slugs of different queries collide, so lists are keyed by
-    ``sha2(query)`` and the slug is only a label.  Dynamic partition
-    overwrite replaces exactly the lists of the queries written now.
+    ``sha2(query)`` and the slug is only a label.  All lists are published as
+    one new version sorted by query, so a query without hits loses its old list.
     """
     keyed = hits.withColumn("query_id", F.sha2(F.col("query"), 256))
-    (
-        keyed.select("query_id", "query", "pmid")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("query_id")
-        .parquet(path)
-    )
-    return path
+    return publish_snapshot(keyed.select("query_id", "query", "pmid").sort("query_id", "pmid"), path)
+
+
+_POINTER = "number long, version string"
+
+
+def _pointers(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_POINTER).json(path)
 
 
 def publish_snapshot(df: DataFrame, base: str) -> str:
     """Write a complete new version under ``base``, then point ``base/_latest`` at it.
 
-    Readers resolve the pointer, so they see either the old or the new
-    table, never a half-written one.
+    Pointers are numbered and added, never replaced.  Readers take the highest,
+    so they see either the old or the new table and never none.
     """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
     target = f"{base.rstrip('/')}/{version}"
     df.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
-        f"{base.rstrip('/')}/_latest"
-    )
+    pointers = f"{base.rstrip('/')}/_latest"
+    last = _pointers(spark, pointers).agg(F.max("number")).first()[0] if is_complete(pointers) else 0
+    spark.createDataFrame([(last + 1, version)], _POINTER).coalesce(1).write.mode("append").json(pointers)
     return target
 
 
 def read_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The latest complete version published under ``base``."""
-    version = spark.read.json(f"{base.rstrip('/')}/_latest").first()["version"]
+    version = _pointers(spark, f"{base.rstrip('/')}/_latest").agg(F.max_by("version", "number")).first()[0]
     return spark.read.parquet(f"{base.rstrip('/')}/{version}")
