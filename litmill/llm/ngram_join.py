@@ -255,7 +255,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     shared = keys.repartition("key").sortWithinPartitions("key", "class").mapInArrow(_shared, "key long, class long")
     alike = (
         shared.join(classes.select("class", "n_shingles", "counts"), "class")
-        .repartition("key").sortWithinPartitions("key").mapInArrow(partial(_alike, percent=percent), "a long, b long")
+        .repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: _forest(_alike(batches, percent)), "a long, b long")
     )
     # Pairs repeat what others say in many ways; a few tasks thin them out before the first star step.
     few = max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
