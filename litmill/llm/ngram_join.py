@@ -61,7 +61,7 @@ def bin_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     most (100 - percent)(p + q) / (100 + percent).  A set takes part in its
     own size class and in that of its largest possible partner.  Bins that are
     empty carry no key; a set with more empty bins than allowed for deals its
-    shingles again with another seed, and keeps the keys of both.
+    shingles again, to more bins and with another seed, and keeps the keys of both.
     """
     size, out = len(shingles), []
     if (100 - percent) * (size + 100 * size // percent) < 100 + percent:
@@ -73,9 +73,9 @@ def bin_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = (100 - percent) * 2 * top // (100 + percent)
         if not differ:
             continue
-        spare = differ // 8 + 1
-        bins, seed = differ + 1 + spare, 0
+        spare, seed = differ // 8 + 1, 0
         while True:
+            bins = differ + 1 + spare
             salt = mix(np.array([(at << 32) + seed], np.uint64))[0] | np.uint64(1)
             dealt = (((shingles * salt) >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
             sums = np.zeros(bins, np.uint64)
@@ -84,7 +84,7 @@ def bin_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             out.append(mix(sums + np.arange(bins, dtype=np.uint64) * salt)[full])
             if bins - full.sum() <= spare:
                 break
-            seed += 1
+            spare, seed = 2 * spare, seed + 1
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
 

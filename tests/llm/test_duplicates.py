@@ -35,14 +35,15 @@ def test_groups_equal_those_of_all_pairs(documents, texts, width, percent):
     assert len({g for _, _, g in got}) < len(got) - 5
 
 
-def test_similar_sets_always_share_a_key():
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_always_share_a_key(percent):
     random = np.random.default_rng(5)
-    for size in [*range(5, 40), 200, 1000]:
+    for size in [*range(5, 40), 200, 1000, 2500, 9000]:
         a = np.unique(random.integers(0, 2**63, size).astype(np.uint64))
-        drop = 15 * len(a) // 100  # the most that leaves 85 in a hundred
+        drop = (100 - percent) * len(a) // 100  # the most that leaves them similar enough
         b = np.sort(random.choice(a, len(a) - drop, replace=False))
         if drop:
-            assert np.intersect1d(bin_keys(a, 85), bin_keys(b, 85)).size
+            assert np.intersect1d(bin_keys(a, percent), bin_keys(b, percent)).size
 
 
 def test_no_documents(nothing):
