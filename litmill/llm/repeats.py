@@ -117,7 +117,7 @@ def _compare(table: pa.Table, threshold: int) -> pa.RecordBatch:
     starts = starts[count[code] > 1]
     row = np.searchsorted(offsets, starts, side="right") - 1
     rows, first = np.unique(row, return_index=True)
-    last = np.append(first[1:], len(row)) - 1
+    last = np.append(first, len(row))[1:] - 1
     base = table.column("low").to_numpy()[rows] - offsets[rows]
     known = np.flatnonzero(table.column("context").is_null().to_numpy())
     key, low, high = (table.column(c).to_numpy() for c in ("key", "low", "high"))

@@ -63,6 +63,14 @@ def test_repeats_equal_those_of_all_windows(documents, texts):
     assert sum(bool(v) for v in want.values()) > 8
 
 
+def test_strings_shorter_than_the_threshold_are_no_repeats(spark):
+    random = np.random.default_rng(8)
+    prose = ["".join(map(chr, random.integers(97, 123, 450))) for _ in range(12)]
+    rows = [(i, prose[i][:300] + prose[i // 2][300:] + prose[i][:300][::-1]) for i in range(12)]
+    found = find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 12 and not any(r["repeats"] for r in found)
+
+
 def test_cut_keeps_whole_characters_and_all_rows(documents, texts):
     cut = cut_repeats(documents)
     assert cut.columns == documents.columns
