@@ -1,9 +1,8 @@
 """Runnable jobs over a folder of archive tables.
 
 Each job takes a session and the folder holding the Parquet tables, reads
-what it needs and returns its result as a lazy DataFrame.  Jobs that must
-also leave tables behind (hit lists, merged CSV, plans) have a ``run_*``
-counterpart in :mod:`litmill.plans.steps`.
+what it needs and returns its result as a lazy DataFrame.  The ``run_*`` jobs
+in :mod:`litmill.plans.outputs` also leave tables, CSV files and rejects behind.
 """
 
 from __future__ import annotations
