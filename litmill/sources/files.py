@@ -7,7 +7,7 @@ with ``_`` or ``.`` for hidden and skips them, so land such files under other na
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmill.functions import text
@@ -27,6 +27,11 @@ _MOST_COLUMNS = 32
 _LINE_BITS = 26
 
 
+def _plain(name: str) -> Column:
+    """A path or file name as it is on disk; Spark gives it with spaces and other characters escaped."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def read_file_lists(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of CSV file lists, aligned by the names in each file's own header.
 
@@ -36,7 +41,7 @@ def read_file_lists(spark: SparkSession, path: str | list[str]) -> DataFrame:
     schema = ", ".join(f"c{i} string" for i in range(_MOST_COLUMNS))
     lines = spark.read.schema(schema).option("escape", '"').csv(path).select(
         F.array(*(f"c{i}" for i in range(_MOST_COLUMNS))).alias("cells"),
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("manifest_path"),
+        _plain("_metadata.file_path").alias("manifest_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         (F.shiftleft("_metadata.file_block_start", _LINE_BITS)
          + F.monotonically_increasing_id().bitwiseAND((1 << _LINE_BITS) - 1)).alias("line_no"),
@@ -55,7 +60,7 @@ def read_file_lists(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, path: str | list[str], folder: str) -> DataFrame:
-    return spark.read.text(path, wholetext=True).select(F.concat(F.lit(folder), "_metadata.file_name").alias("file_name"), "value")
+    return spark.read.text(path, wholetext=True).select(F.concat(F.lit(folder), _plain("_metadata.file_name")).alias("file_name"), "value")
 
 
 def read_hit_lists(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -72,7 +77,7 @@ def read_responses(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_article_sets(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``(set_name, set_bytes, xml)`` of fetched article sets."""
     return spark.read.text(path, wholetext=True).select(
-        F.regexp_replace("_metadata.file_name", r"\.xml$", "").alias("set_name"),
+        F.regexp_replace(_plain("_metadata.file_name"), r"\.xml$", "").alias("set_name"),
         F.col("_metadata.file_size").alias("set_bytes"), F.col("value").alias("xml"),
     )
 

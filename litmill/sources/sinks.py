@@ -69,7 +69,9 @@ def write_csv(df: DataFrame, path: str) -> str:
         *[F.array_join(F.col(f.name), "|").alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
           for f in df.schema.fields]
     )
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    # Spark trims values unless told not to; names and queries keep their spaces.
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("overwrite").options(header=True, escape='"', **keep).csv(path)
     return path
 
 

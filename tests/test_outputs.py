@@ -41,6 +41,10 @@ def test_hit_lists_and_queries_from_files(spark, root, tmp_path):
     lines = files.read_hit_lists(spark, str(tmp_path / "lists/*.csv")).orderBy("line_no").collect()
     assert [tuple(r) for r in lines] == [("csv/rare thing.csv", i + 1, x) for i, x in enumerate(["PMID", "5", " 7\r", "", "9"])]
 
+    (tmp_path / "set é.1.xml").write_text("<PubmedArticleSet/>")
+    assert [tuple(r) for r in files.read_article_sets(spark, str(tmp_path / "*.xml")).collect()] == [("set é.1", 19, "<PubmedArticleSet/>")]
+    assert [tuple(r) for r in files.read_responses(spark, str(tmp_path / "*.xml")).collect()] == [("esearch/set é.1.xml", "<PubmedArticleSet/>")]
+
     outputs.run_vocabulary(read_table(spark, root, "disorder_files"), str(tmp_path))
     queries = files.read_queries(spark, str(tmp_path / "queries_csv"))
     assert same(queries, jobs.vocabulary_build(spark, root).select("query", "slug").distinct())
