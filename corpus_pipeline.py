@@ -24,12 +24,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: that with the smallest id.
 
-    Rows without an id stay, and rows that share one stay or go together.
+    Rows equal in id and text are one document, of which one row stays.  A row
+    without an id stays only if no row of its group has one.
     """
-    found = ngram_join.similar_documents(docs, width=5, percent=80)
-    return docs.join(found.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Ids may be missing or shared, so rows are grouped by a name made from id and text.
+    rows = docs.withColumn("_name", F.xxhash64("doc_id", "text"))
+    found = ngram_join.similar_documents(rows.select(F.col("_name").alias("doc_id"), "text"), width=5, percent=80)
+    groups = found.select(F.col("doc_id").alias("_name"), "component_id").distinct()
+    first = groups.join(rows.select("_name", "doc_id").distinct(), "_name").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_name")).alias("first")
+    )
+    return rows.dropDuplicates(["_name"]).join(first.select("first._name"), "_name", "left_semi").select(docs.columns)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
