@@ -1,64 +1,67 @@
 """Order documents so that every prefix holds each source in its target share.
 
-The order is a Pfair schedule.  Each source is cut into blocks of equal size,
-and one block is placed at a time.  Block ``i`` of a source with share ``w``
-may not stand before slot ``floor(i / w)`` and must stand before slot
-``ceil((i + 1) / w)``.  Of the blocks that may be placed, the one with the
-earliest deadline goes first.  After any number of slots each source is then
-less than one block away from its share.
-
-Shares are multiples of one over the cycle length, so the schedule repeats
-after one cycle.  One cycle is worked out from the shares alone; blocks take
-their slots from it by a join.
+Two sources are merged by rounding: of the first ``m`` places, the one with
+share ``w`` has ``w * m`` to the nearest whole number.  More sources are merged
+two at a time, those of least weight first, and a merged pair counts as one
+source from then on.  A pair takes at most two thirds of the places of the pair
+above it, so the roundings on the way down to a source add up to less than two
+places, for any weights, number of sources and length of the table.
+
+Each source is cut into blocks of equal size, and half a block takes a place.
+Every source is therefore less than one block away from its share until the
+first source runs out.  The place of a half block follows from its number and
+the weights alone, so no schedule has to be worked out in one piece.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 from fractions import Fraction
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litmill.llm.numbering import numbered
 
-# Slots of a cycle; a share is rounded to a multiple of one over this.
-CYCLE = 1000
-
-
-def rounded_shares(weights: Mapping[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Slots of each source in a cycle: at least one each, ``cycle`` together, by largest remainder."""
-    total = sum(weights.values())
-    if not weights or min(weights.values()) <= 0 or len(weights) > cycle:
-        raise ValueError(f"between 1 and {cycle} positive weights are needed")
-    spare = cycle - len(weights)
-    exact = {s: spare * Fraction(w) / Fraction(total) for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in rest[: cycle - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def cycle_of(slots: Mapping[str, int]) -> list[tuple[str, int]]:
-    """The source and block of each slot of one cycle, by earliest deadline first."""
-    cycle = sum(slots.values())
-    released: dict[int, list[tuple[int, str, int]]] = {}
-    for source, n in slots.items():
-        for i in range(n):
-            released.setdefault(i * cycle // n, []).append((-(-(i + 1) * cycle // n), source, i))
-    ready: list[tuple[int, str, int]] = []
-    out = []
-    for slot in range(cycle):
-        for block in released.get(slot, ()):
-            heappush(ready, block)
-        deadline, source, i = heappop(ready)
-        assert slot < deadline
-        out.append((source, i))
+# Weights are whole multiples of one over this, about as exact as a double.
+UNIT = 1 << 60
+_STEPS = "array<struct<whole: decimal(20,0), own: decimal(20,0), first: int>>"
+
+
+def merge_steps(weights: Mapping[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """For each source its merges, innermost first: weight of the pair, own weight, and 1 for the side that is rounded."""
+    if not weights or min(weights.values()) <= 0:
+        raise ValueError("positive weights are needed")
+    total = sum(map(Fraction, weights.values()))
+    # A merged pair holds its two sides, so that paths are read off from the top.
+    heap = [(max(1, round(UNIT * Fraction(w) / total)), i, source) for i, (source, w) in enumerate(sorted(weights.items()))]
+    heapify(heap)
+    at = len(heap)
+    while len(heap) > 1:
+        small, large = heappop(heap), heappop(heap)
+        heappush(heap, (small[0] + large[0], at, (large, small)))
+        at += 1
+    out, below = {}, [(heap[0], [])]
+    while below:
+        (whole, _, what), steps = below.pop()
+        if isinstance(what, tuple):
+            below += [(side, [(whole, side[0], first), *steps]) for side, first in zip(what, (1, 0))]
+        else:
+            out[what] = steps
     return out
 
 
+def _slot(number: Column, steps: Column) -> Column:
+    """The place of a source's half block ``number`` among those of all sources."""
+    def up(at: Column, step: Column) -> Column:
+        # The smallest m for which the rounded share of m + 1 places exceeds ``at``.
+        return F.call_function("div", (2 * at + 1).cast("decimal(20,0)") * step["whole"] - step["first"], 2 * step["own"])
+
+    return F.aggregate(steps, number.cast("long"), up)
+
+
 def source_counts(documents: DataFrame) -> dict[str, int]:
     """Documents of each source; a missing source counts as the empty name."""
     rows = documents.groupBy(F.coalesce("source", F.lit("")).alias("source")).count().collect()
@@ -73,20 +76,21 @@ def mixed(documents: DataFrame, weights: Mapping[str, float], block_rows: int =
     are read.  Every row is kept once.  When a source runs out, its slots stay
     empty and the others keep their ratio.  Rows without id, repeated rows and
     empty texts take places like any other.  Columns of those three names are
-    replaced.
+    replaced.  ``block_rows`` must be even, as a slot holds half a block.
     """
-    slots = rounded_shares(weights)
-    plan = [(source, i, slot, slots[source]) for slot, (source, i) in enumerate(cycle_of(slots))]
-    spark = documents.sparkSession
-    schedule = spark.createDataFrame(plan, "_source string, _turn long, _slot long, _turns long")
+    if block_rows < 2 or block_rows % 2:
+        raise ValueError("block_rows must be even")
+    half = block_rows // 2
+    steps = documents.sparkSession.createDataFrame(
+        [(s, [(Decimal(a), Decimal(b), c) for a, b, c in path]) for s, path in merge_steps(weights).items()], f"_source string, _steps {_STEPS}"
+    )
     rows = documents.drop("block", "slot", "place").withColumn("_from", F.coalesce("source", F.lit("")))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    placed = numbered(rows, "_from", order, "_number").withColumn("block", F.floor(F.col("_number") / block_rows))
-    turns = F.create_map(*[F.lit(x) for s, n in slots.items() for x in (s, n)])
-    placed = placed.withColumn("_of", F.coalesce(turns[F.col("_from")], F.raise_error(F.concat(F.lit("no weight for source "), "_from")).cast("int")))
+    placed = numbered(rows, "_from", order, "_number").join(F.broadcast(steps), F.col("_from") == F.col("_source"), "left")
+    known = F.coalesce("_steps", F.raise_error(F.concat(F.lit("no weight for source "), "_from")).cast(_STEPS))
     return (
-        placed.join(F.broadcast(schedule), (F.col("_from") == F.col("_source")) & (F.pmod(F.col("block"), F.col("_of")) == F.col("_turn")))
-        .withColumn("slot", F.floor(F.col("block") / F.col("_turns")) * sum(slots.values()) + F.col("_slot"))
-        .withColumn("place", F.col("_number") % block_rows)
-        .drop("_from", "_number", "_of", "_source", "_turn", "_slot", "_turns")
+        placed.withColumn("block", F.floor(F.col("_number") / block_rows))
+        .withColumn("slot", _slot(F.floor(F.col("_number") / half), known))
+        .withColumn("place", F.col("_number") % half)
+        .drop("_from", "_number", "_source", "_steps")
     )

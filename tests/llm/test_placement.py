@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from litmill.llm import classifier, conversations, fingerprints, mixing, quality_rules
@@ -33,14 +36,22 @@ def test_numbers_have_no_gap(spark):
     assert all(sorted(v) == list(range(len(v))) for v in seen.values())
 
 
-def test_cycle_is_never_a_block_away():
-    slots = mixing.rounded_shares({"a": 50, "b": 30.5, "c": 1, "d": 0.01, "e": 18})
-    placed = Counter()
-    for slot, (source, block) in enumerate(mixing.cycle_of(slots), 1):
-        assert block == placed[source]
-        placed[source] += 1
-        assert all(abs(placed[s] - slot * n / mixing.CYCLE) < 1 for s, n in slots.items())
-    assert placed == slots
+@pytest.mark.parametrize("weights", [
+    {"a": 50, "b": 30.5, "c": 1, "d": 0.01, "e": 18},
+    {"big": 9.5} | {f"s{i}": 1 + i / 977 for i in range(19)},
+    {f"s{i}": 1 + i**0.5 for i in range(1200)},
+])
+def test_no_source_is_a_block_away_from_its_exact_weight(spark, weights):
+    total, n = sum(weights.values()), 200_000
+    names = sorted(weights)
+    sizes = [int(n * weights[s] / total) + 20 for s in names]
+    ends = np.cumsum(sizes)
+    table = spark.createDataFrame(pa.table({"doc_id": np.arange(ends[-1]), "source": np.repeat(names, sizes)}))
+    got = mixing.mixed(table, weights).select("source", "slot", "place").toArrow().to_pandas().sort_values(["slot", "place"])
+    assert len(got) == ends[-1] and not got.duplicated(["slot", "place"]).any()
+    for name in names[:40]:
+        off = np.cumsum(got["source"].to_numpy() == name)[:n] - np.arange(1, n + 1) * weights[name] / total
+        assert np.abs(off).max() < 16
 
 
 def test_mix_keeps_every_row(documents, nothing):
