@@ -94,6 +94,15 @@ def test_rules_drop_noise(spark, nothing):
     assert quality_rules.judged(nothing, nothing).count() == 0
 
 
+@pytest.mark.parametrize("mark", ["***{}{}", "{}***{}"])
+def test_noise_counts_anywhere_in_a_word(spark, mark):
+    # Made up for this test: marks at the start or in the middle of every word of each fourth text.
+    rows = [(i, " ".join((mark if i % 4 == 0 else "{}{}").format(f"w{(i + k * k) % 89}", "rd") for k in range(1, 60))) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = quality_rules.judged(table, table.filter("doc_id % 4 > 0").select("doc_id")).filter("quality.kept")
+    assert {r["doc_id"] for r in kept.collect()} == {i for i in range(400) if i % 4}
+
+
 def test_classifier_on_held_out_rows(spark, nothing):
     table = noisy(spark)
     model = classifier.train(classifier.training_rows(table, table.filter("doc_id % 3 != 1").select("doc_id", "quality"), "quality"))
