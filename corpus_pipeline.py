@@ -45,18 +45,31 @@ def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order all documents so that sources mix by the square root of their size from the start."""
+def in_mixed_order(docs: DataFrame) -> DataFrame:
+    """``docs`` sorted by ``position``, by which sources mix by the square root of their size from the start."""
     weights = {source: n**0.5 for source, n in mixing.source_counts(docs).items()}
-    return (mixing.mixed(docs, weights).orderBy("slot", "place") if weights else docs).select(docs.columns)
+    if not weights:
+        return docs.withColumn("position", F.lit(0).cast("long"))
+    position = F.col("slot") * mixing.BLOCK_ROWS + F.col("place")
+    return mixing.mixed(docs, weights).withColumn("position", position).drop("block", "slot", "place").orderBy("position")
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Order all documents so that sources mix from the start."""
+    return in_mixed_order(docs).select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text, and decode the ids again to see that nothing is lost."""
+    """Encode each text, and decode the ids again to see that nothing is lost.
+
+    Spark reads files in an order of its own, so rows are put in the mixed order
+    again and carry their ``position``: sort by it after reading the result.
+    """
     vocabulary = byte_bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ids = byte_bpe.encoded(docs.select("doc_id", "source", "text"), vocabulary)
+    texts = docs.select("doc_id", "source", "text")
+    ids = byte_bpe.encoded(in_mixed_order(texts), vocabulary, sampled=texts)
     same = byte_bpe.decoded(F.col("ids"), vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"))
+    return ids.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"), "position")
 
 
 STAGES = [

@@ -173,16 +173,18 @@ class _Encoder:
         return [b"".join(map(self.seen.__getitem__, p)) for p in pieces]
 
 
-def encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encoded(documents: DataFrame, vocabulary: Vocabulary, sampled: DataFrame | None = None) -> DataFrame:
     """``documents`` with ``ids``, the array of token ids of ``text``.
 
     There are no special tokens; their strings in a text are ordinary text.
     Null and empty texts have no ids.  An existing column ``ids`` is replaced.
+    Rows keep their order.  Common words are looked for in ``sampled``, if given:
+    the same texts in a form that takes less work to read.
     """
     documents = documents.drop("ids")
     spark = documents.sparkSession
     first = spark.sparkContext.broadcast(vocabulary)
-    words = common_words(documents, vocabulary.words.findall, COMMON).filter(F.octet_length("word") <= LONGEST_COMMON)
+    words = common_words(documents if sampled is None else sampled, vocabulary.words.findall, COMMON).filter(F.octet_length("word") <= LONGEST_COMMON)
     of_byte = {w: vocabulary.of_byte[np.frombuffer(w.encode(), np.uint8)].tolist() for (w,) in words.collect()}
     folded = spark.createDataFrame(list(of_byte.items()), "word string, bytes array<int>").repartition(spark.sparkContext.defaultParallelism)
     ids = folded.select("word", fold_merges(F.col("bytes"), vocabulary).alias("ids")).collect()

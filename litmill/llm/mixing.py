@@ -27,6 +27,8 @@ from litmill.llm.numbering import numbered
 
 # Weights are whole multiples of one over this, about as exact as a double.
 UNIT = 1 << 60
+# Documents of a block.
+BLOCK_ROWS = 16
 _STEPS = "array<struct<whole: decimal(20,0), own: decimal(20,0), first: int>>"
 
 
@@ -68,7 +70,7 @@ def source_counts(documents: DataFrame) -> dict[str, int]:
     return {r["source"]: r["count"] for r in rows}
 
 
-def mixed(documents: DataFrame, weights: Mapping[str, float], block_rows: int = 16) -> DataFrame:
+def mixed(documents: DataFrame, weights: Mapping[str, float], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``documents`` with ``block``, ``slot`` and ``place``: sort by slot and place for the mixed order.
 
     ``weights`` holds the target weight of every source, the empty name for
