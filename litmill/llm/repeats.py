@@ -1,15 +1,13 @@
 """Find every byte that lies in a string of a given length found twice or more in a corpus.
 
-The suffixes of all texts are sorted by a radix pass per digit, most
-significant digit first, and only as deep as the threshold; suffixes that are
-still together at that depth start with the same string.  Two digits suffice:
-
-* The first digit of a window is its anchor, the block inside it with the
-  smallest hash.  Equal windows have the same anchor at the same place, and
-  neighbouring windows share theirs, so one row stands for about eighty
-  suffixes.  Anchors that occur once end here.
-* The second digit is the rest of the window.  Only suffixes whose anchor
-  repeats are brought together and compared over their whole depth.
+Windows of that length are compared by hash, in two passes:
+
+* The anchor of a window is the block inside it with the smallest hash.  Equal
+  windows have the same anchor at the same place, and neighbouring windows
+  share theirs, so one row stands for about eighty windows.  Anchors that occur
+  once end here.
+* Windows whose anchor repeats are brought together, and those whose 64-bit
+  hash occurs twice or more are repeats.
 """
 
 from __future__ import annotations
