@@ -147,7 +147,7 @@ def test_response_statuses_and_rank(spark):
 
 
 def test_plan_applied_leaves_nothing_to_load(spark):
-    from conftest import data_dir
+    from support import data_dir
     from litmill.sources.tables import read_table
 
     root = str(data_dir() / "sf0.01")

@@ -6,7 +6,7 @@ import pytest
 
 from litmill.plans import jobs, oracle
 
-from conftest import data_dir, duck_rows, spark_rows
+from support import data_dir, duck_rows, spark_rows
 
 QUERIES = sorted(oracle.all_sql())
 FOLDERS = ["sf0.01", "odd"]

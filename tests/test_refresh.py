@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 
-from conftest import data_dir
+from support import data_dir
 from pyspark.sql import functions as F
 
 from litmill.plans.steps import refresh_corpus

@@ -10,7 +10,7 @@ from litmill.operators import search, vocabulary
 from litmill.sources.tables import read_table
 
 import reference_impl as ref
-from conftest import data_dir
+from support import data_dir
 
 
 def _names_by_python(files) -> set[str]:

@@ -11,7 +11,7 @@ from litmill.operators import hits, responses, search, similarity
 from litmill.sources.tables import read_table
 
 import reference_impl as ref
-from conftest import data_dir
+from support import data_dir
 
 FOLDERS = ["sf0.01", "odd"]
 

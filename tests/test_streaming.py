@@ -14,7 +14,7 @@ from litmill.sources.tables import read_table
 from litmill.streaming import incremental
 from litmill.streaming.core import file_stream
 
-from conftest import data_dir, spark_rows
+from support import data_dir, spark_rows
 
 ROOT = str(data_dir() / "sf0.01")
 
