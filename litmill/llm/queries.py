@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litmill.llm import byte_bpe, classifier, conversations, mixing, ngram_join, quality_rules, repeats, sharding, token_counts
+from litmill.llm import (
+    byte_bpe, classifier, conversations, lexical_search, mixing, ngram_join, passages, quality_rules, repeats, sharding, token_counts,
+)
 from litmill.llm.numbering import numbered
 
 
@@ -112,3 +114,28 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(_id_digest, "string")("ids").alias("ids_sha256"),
         F.sha2(byte_bpe.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def _words_left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        removed, digests = [], []
+        for text, starts, ends in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "ends"))):
+            words = (text or "").encode().split()
+            kept = [w for a, b in zip([0, *ends], [*starts, len(words)]) for w in words[a:b]]
+            removed.append(len(words) - len(kept))
+            digests.append(hashlib.sha256(b" ".join(kept)).hexdigest())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
+            names=["doc_id", "n_words", "n_removed", "kept_sha256"])
+
+
+def words_without_earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words that earlier ones hold."""
+    return passages.earlier_passages(_documents(spark, folder), 50).mapInArrow(
+        _words_left, "doc_id long, n_words long, n_removed long, kept_sha256 string"
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents closest in wording to each benchmark item."""
+    return lexical_search.best_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), 50)
