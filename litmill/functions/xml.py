@@ -11,6 +11,7 @@ grouping, deduplication and joins stay in Spark.
 
 from __future__ import annotations
 
+import xml.etree.ElementTree as ElementTree
 import xml.parsers.expat as expat
 from collections.abc import Iterator
 from functools import lru_cache
@@ -121,6 +122,23 @@ def parse_article_set(doc: str | None) -> tuple[bool, list[tuple[int, int | None
     return True, out
 
 
+def citation_text(article: str | None) -> tuple[str, str]:
+    """Title and abstract of a ``PubmedArticle`` element, entities decoded and inner tags removed.
+
+    The parts of an abstract are joined by spaces.  What is missing is empty, and so is everything of an
+    element that does not parse.
+    """
+    try:
+        found = ElementTree.fromstring(article or "").find("MedlineCitation/Article")
+    except ElementTree.ParseError:
+        found = None
+    if found is None:
+        return "", ""
+    title = found.find("ArticleTitle")
+    parts = found.findall("Abstract/AbstractText")
+    return "" if title is None else "".join(title.itertext()), " ".join("".join(p.itertext()) for p in parts)
+
+
 def parse_disorders(doc: str | None) -> tuple[bool, list[tuple[int, str | None]]]:
     """Every ``Disorder`` element at any depth in document order: (ordinal, first Name text).
 
@@ -233,12 +251,17 @@ def _counts(docs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"status": [s for s, _ in parsed], "hit_count": [c for _, c in parsed]})
 
 
+def _citations(articles: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([citation_text(a) for a in articles], columns=["title", "abstract"])
+
+
 @lru_cache(maxsize=None)
 def _udfs() -> dict:
     # Built on first use: creating a pandas UDF needs an active session.
     return {
         "root": F.pandas_udf(_root_names, T.StringType()),
         "count": F.pandas_udf(_counts, "status string, hit_count long"),
+        "citation": F.pandas_udf(_citations, "title string, abstract string"),
     }
 
 
@@ -257,6 +280,11 @@ def response_count(doc: Column) -> Column:
     return _udfs()["count"](doc)
 
 
+def citation(article: Column) -> Column:
+    """Struct of ``title`` and ``abstract`` of each ``PubmedArticle`` element."""
+    return _udfs()["citation"](article)
+
+
 SET_ENTRY_SCHEMA = T.StructType(
     [
         T.StructField("set_name", T.StringType()),

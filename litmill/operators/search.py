@@ -9,14 +9,16 @@ word per clause.
 
 Plan, per job:
 
-1. The distinct terms of all queries (vocabulary-sized, broadcast after a
-   size check) filter each document's distinct tokens before any shuffle.
+1. The distinct terms of all queries filter each document's distinct tokens
+   before any shuffle.  Spark broadcasts them if they are small.
 2. One shuffle by pmid gathers, per document, the query terms it contains;
-   this is checkpointed, so the corpus is read and tokenised once.
+   this is stored, so the corpus is read and tokenised once.
 3. Each query is checked once per candidate document, at its *driver*
    term: the rarest term of each word in its cheapest clause, rarity being
    the corpus document frequency computed from the same shuffle output.
    The check itself is a JVM higher-order expression over small arrays.
+   The driver terms are stored too: Spark knows their size and broadcasts them
+   while they are small.
 
 No step emits (query, document) pairs that fail to match, except those
 sharing the driver term, and no group holds more than one document.
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litmill.functions import text
-from litmill.session import work_root
+from litmill.session import stored, work_root
 
 
 def folded_tokens(abstracts: DataFrame) -> Column:
@@ -119,9 +121,8 @@ def any_of_clauses(queries: DataFrame) -> DataFrame:
 def materialize(small: DataFrame) -> DataFrame:
     """Write a frame to the checkpoint folder once and read it back.
 
-    Used for frames that several branches of the search plan read: the
-    query tables (parsed from the vocabulary once per job) and the per-document
-    query terms.  Checkpointing also cuts lineage.
+    Used for the query tables, which several branches of the search plan read;
+    they are parsed from the vocabulary once per job.
     """
     spark = small.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
@@ -153,7 +154,9 @@ def match_clauses(doc_terms: DataFrame, query_clauses: DataFrame) -> DataFrame:
     # Written once: both the rarity statistics and the candidate check read it,
     # so the corpus is tokenised a single time and a lost executor recomputes
     # nothing upstream.
-    dterms = materialize(occ.groupBy("pmid").agg(F.collect_set("term").alias("dterms")))
+    # The check takes time, not space, so its tasks are not merged when they are small.
+    spread = occ.repartition(int(occ.sparkSession.conf.get("spark.sql.shuffle.partitions")), "pmid")
+    dterms = stored(spread.groupBy("pmid").agg(F.collect_set("term").alias("dterms")), "document-terms")
     df = dterms.select(F.explode("dterms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
     wt = word_rows.select("query", "ci", "wi", F.explode("word").alias("term")).join(df, "term", "left")
@@ -165,9 +168,9 @@ def match_clauses(doc_terms: DataFrame, query_clauses: DataFrame) -> DataFrame:
         F.sum("cost").alias("ccost"), F.array_sort(F.array_distinct(F.collect_list("driver"))).alias("dset")
     )
     best = clause_cost.groupBy("query").agg(F.min_by("dset", F.struct("ccost", "ci")).alias("dset"))
-    drivers = best.join(qc, "query").select(
+    drivers = stored(best.join(qc, "query").select(
         "query", "dset", "clauses", F.explode("dset").alias("term")
-    )
+    ), "driver-terms")
 
     cand = dterms.select("pmid", "dterms", F.explode("dterms").alias("term")).join(drivers, "term")
     first_driver = F.col("term") == F.array_min(F.filter("dset", lambda d: F.array_contains(F.col("dterms"), d)))

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmill.operators import compaction, hits, manifest, mirror, responses, search, similarity, vocabulary
-from litmill.sources.tables import read_table
+from litmill.operators.search_index import SearchIndex, fetched_records
+from litmill.session import fresh_dir, work_root
+from litmill.sources.tables import input_state, read_table
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
@@ -183,20 +185,42 @@ def frequent_terms_approx(spark: SparkSession, root: str) -> DataFrame:
     return search.frequent_terms(_t(spark, root, "abstracts"), 100)
 
 
+def abstract_index(spark: SparkSession, root: str) -> SearchIndex:
+    """The stored index of the abstracts, built by the first search and used by all later ones.
+
+    It lies in the shared work folder under a name made from the state of the table's files.
+    """
+    state = input_state(spark, f"{root.rstrip('/')}/abstracts.parquet")
+    index = SearchIndex(spark, f"{work_root(spark)}/abstract-index-{state}")
+    if not index.segments:
+        index.add(_t(spark, root, "abstracts"))
+    return index
+
+
 def local_search(spark: SparkSession, root: str) -> DataFrame:
     """Every vocabulary query against the abstracts, all words required."""
-    return search.local_search(_t(spark, root, "abstracts"), _queries(spark, root))
+    return abstract_index(spark, root).search(search.all_words_clauses(_queries(spark, root)))
+
+
+def search_index_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Every vocabulary query against the abstracts as fetched article sets update them.
+
+    A new index is built from the abstracts, and the fetched records are then added to it.
+    """
+    index = SearchIndex(spark, fresh_dir(spark, "search-index"))
+    index.add(_t(spark, root, "abstracts"))
+    index.add(fetched_records(article_first_seen(spark, root)))
+    return index.search(search.all_words_clauses(_queries(spark, root)))
 
 
 def search_any_of_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every vocabulary query against the abstracts, ``or`` words as alternatives."""
-    return search.search_any_of_groups(_t(spark, root, "abstracts"), _queries(spark, root))
+    return abstract_index(spark, root).search(search.any_of_clauses(_queries(spark, root)))
 
 
 def query_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Matching abstracts per vocabulary query, zeros included."""
-    q = _queries(spark, root)
-    return search.query_hit_counts(q, search.local_search(_t(spark, root, "abstracts"), q))
+    return search.query_hit_counts(_queries(spark, root), local_search(spark, root))
 
 
 def _with_manifest(by_pmid: DataFrame, manifest_lines: DataFrame, cols: list[str]) -> DataFrame:
@@ -209,14 +233,14 @@ TOPIC_COLUMNS = ["accession_id", "article_file", "article_path", "license", "las
 
 def topic_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: search hits per article with its current, non-retracted manifest row."""
-    found = search.local_search(_t(spark, root, "abstracts"), _queries(spark, root))
+    found = local_search(spark, root)
     return _with_manifest(search.corpus_by_pmid(found), _t(spark, root, "manifest_lines"), TOPIC_COLUMNS)
 
 
 def query_fulltext_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per query: hits with current full text, lost to retraction, or absent from the mirror."""
     q = _queries(spark, root)
-    found = search.local_search(_t(spark, root, "abstracts"), q)
+    found = local_search(spark, root)
     latest = manifest.latest_lines(_t(spark, root, "manifest_lines"), columns=["retracted"]).filter(
         F.col("pmid").isNotNull()
     )
@@ -274,7 +298,7 @@ def prune_flagged_only(spark: SparkSession, root: str) -> DataFrame:
 def api_search_hits(spark: SparkSession, root: str) -> DataFrame:
     """Ids for each surviving query, honouring its or-alternatives."""
     survivors = responses.prune_queries(_counted_queries(spark, root))
-    return search.search_any_of_groups(_t(spark, root, "abstracts"), survivors)
+    return abstract_index(spark, root).search(search.any_of_clauses(survivors))
 
 
 API_TOPIC_COLUMNS = ["accession_id", "article_file", "article_path", "license", "manifest_path"]

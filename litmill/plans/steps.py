@@ -16,31 +16,20 @@ from pyspark.sql import functions as F
 
 from litmill.operators import hits, manifest, mirror, search, vocabulary
 from litmill.sources.sinks import is_complete, publish_snapshot, read_snapshot, write_csv, write_hit_lists, write_table
-from litmill.sources.tables import read_table
+from litmill.sources.tables import input_state, read_table
 from litmill.streaming import incremental
 from litmill.streaming.core import file_stream
 
 log = logging.getLogger(__name__)
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    return is_complete(path)
-
-
 def _once(spark: SparkSession, path: str, build) -> str:
     """Write ``build()`` to ``path`` unless a complete table is already there."""
-    if not _done(spark, path):
+    if not is_complete(spark, path):
         write_table(build(), path)
     return path
 
 
-def input_state(spark: SparkSession, root: str) -> str:
-    """A name for the files under ``root`` as they are now, by path, size and time of change."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    row = files.agg(F.count(F.lit(1)), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
-    return f"{row[0]}-{row[1]}"
-
-
 def quarantine_manifest_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write the problem lines to a quarantine table; every line still flows on unchanged."""
     write_table(manifest.manifest_validation(lines), path)
@@ -105,17 +94,17 @@ def refresh_corpus(spark: SparkSession, root: str, work: str, manifest_pattern:
     _once(spark, f"{work}/article_files", article_files)
 
     log_path = ingest_landed_lists(spark, root, log_folder, manifest_pattern)
-    if not _done(spark, f"{work}/current_manifest/_latest"):
+    if not is_complete(spark, f"{work}/current_manifest/_latest"):
         incremental.refresh_current_from_log(spark, log_path, f"{work}/current_manifest")
     current = read_snapshot(spark, f"{work}/current_manifest")
 
     vocab_path = _once(spark, f"{work}/vocabulary", lambda: vocabulary.vocabulary_build(t("disorder_files")))
     vocab = spark.read.parquet(vocab_path)
-    if not _done(spark, f"{work}/queries_csv"):
+    if not is_complete(spark, f"{work}/queries_csv"):
         write_csv(vocab.select("query", "name", "slug"), f"{work}/queries_csv")
 
     queries = vocabulary.distinct_queries(vocab)
-    if not _done(spark, f"{work}/hit_lists/_latest"):
+    if not is_complete(spark, f"{work}/hit_lists/_latest"):
         write_hit_lists(search.local_search(t("abstracts"), queries), f"{work}/hit_lists")
     found = read_snapshot(spark, f"{work}/hit_lists").select("query", "pmid")
 
@@ -127,6 +116,6 @@ def refresh_corpus(spark: SparkSession, root: str, work: str, manifest_pattern:
 
     corpus_path = _once(spark, f"{work}/topic_corpus", corpus)
     out = spark.read.parquet(corpus_path)
-    if not _done(spark, f"{work}/topic_corpus_csv"):
+    if not is_complete(spark, f"{work}/topic_corpus_csv"):
         write_csv(out, f"{work}/topic_corpus_csv")
     return out

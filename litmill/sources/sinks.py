@@ -27,15 +27,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def is_complete(path: str) -> bool:
-    """True when a Spark write job has committed output at ``path`` (its ``_SUCCESS`` marker exists)."""
-    import os
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write job has committed output at ``path`` (its ``_SUCCESS`` marker exists).
 
-    from pyarrow import fs
-
-    uri = path if "://" in path else "file://" + os.path.abspath(path)
-    filesystem, base = fs.FileSystem.from_uri(uri)
-    return filesystem.get_file_info(f"{base.rstrip('/')}/_SUCCESS").type == fs.FileType.File
+    Hadoop resolves the path, as it does for Spark's readers and writers.
+    """
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def append_new(batch: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
@@ -104,7 +102,7 @@ def publish_snapshot(df: DataFrame, base: str) -> str:
     target = f"{base.rstrip('/')}/{version}"
     df.write.mode("overwrite").parquet(target)
     pointers = f"{base.rstrip('/')}/_latest"
-    last = _pointers(spark, pointers).agg(F.max("number")).first()[0] if is_complete(pointers) else 0
+    last = _pointers(spark, pointers).agg(F.max("number")).first()[0] if is_complete(spark, pointers) else 0
     spark.createDataFrame([(last + 1, version)], _POINTER).coalesce(1).write.mode("append").json(pointers)
     return target
 
