@@ -145,24 +145,27 @@ def archive_unpack(members: DataFrame) -> DataFrame:
     )
 
 
-def member_quarantine(members: DataFrame) -> DataFrame:
-    """Members that are not usable article files, with the first reason that applies."""
+def _fault() -> Column:
+    """The first reason why a member is not a usable article file, else null."""
     root = xml.xml_root(F.col("content"))
-    reason = (
+    return (
         F.when(F.col("content") == "", F.lit("empty"))
         .when(~F.col("member_path").endswith(".xml"), F.lit("not_xml_name"))
         .when(root.isNull(), F.lit("malformed"))
         .when(root != "article", F.lit("not_article"))
     )
-    return members.select("archive_name", "member_path", "member_bytes", reason.alias("reason")).filter(
+
+
+def member_quarantine(members: DataFrame) -> DataFrame:
+    """Members that are not usable article files, with the first reason that applies."""
+    return members.select("archive_name", "member_path", "member_bytes", _fault().alias("reason")).filter(
         F.col("reason").isNotNull()
     )
 
 
 def usable_members(members: DataFrame) -> DataFrame:
-    """Members that pass every quarantine check."""
-    bad = member_quarantine(members).select("archive_name", "member_path").distinct()
-    return members.join(bad, ["archive_name", "member_path"], "left_anti")
+    """Members that pass every quarantine check, each judged by itself."""
+    return members.filter(_fault().isNull())
 
 
 ARTICLE_GROUP = r"(?:^|/)oa_([^/]*)/xml/"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmill.operators import compaction, hits, manifest, mirror, responses, search, similarity, vocabulary
+from litmill.operators.mirror_store import MirrorStore
 from litmill.operators.search_index import SearchIndex, fetched_records
 from litmill.session import fresh_dir, work_root
 from litmill.sources.tables import input_state, read_table
@@ -383,6 +384,14 @@ def mirror_sync_plan(spark: SparkSession, root: str) -> DataFrame:
     return mirror.sync_plan(_t(spark, root, "mirror_listings"), _t(spark, root, "local_files"))
 
 
+def mirror_sync_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Carry out the sync plan in a new store, and report each package the mirror then holds."""
+    members = _t(spark, root, "archive_members")
+    store = MirrorStore(spark, fresh_dir(spark, "mirror"))
+    store.adopt(_t(spark, root, "local_files"), members)
+    return store.holdings(store.sync(_t(spark, root, "mirror_listings"), members))
+
+
 def archive_unpack(spark: SparkSession, root: str) -> DataFrame:
     """Newest copy of every article file over the unpacked daily packages."""
     return mirror.archive_unpack(_t(spark, root, "archive_members"))

@@ -46,6 +46,12 @@ def run_collect(merged: DataFrame, members: DataFrame, out: str) -> DataFrame:
     return found.filter("found")
 
 
+def run_quarantine(members: DataFrame, out: str) -> DataFrame:
+    """Write ``usable_members`` and ``quarantine``, which has the reasons of all others; return the latter."""
+    write_table(mirror.usable_members(members), f"{out}/usable_members")
+    return _written(mirror.member_quarantine(members), f"{out}/quarantine")
+
+
 def run_search(abstracts: DataFrame, queries: DataFrame, out: str) -> DataFrame:
     """Write the id list of each query and return the number of hits of all queries, zeros included."""
     found = abstracts.sparkSession.read.parquet(write_hit_lists(search.local_search(abstracts, queries), f"{out}/hit_lists"))

@@ -14,7 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litmill.operators import hits, manifest, mirror, search, vocabulary
+from litmill.operators import hits, manifest, search, vocabulary
+from litmill.operators.mirror_store import MirrorStore
 from litmill.sources.sinks import is_complete, publish_snapshot, read_snapshot, write_csv, write_hit_lists, write_table
 from litmill.sources.tables import input_state, read_table
 from litmill.streaming import incremental
@@ -71,8 +72,8 @@ def refresh_corpus(spark: SparkSession, root: str, work: str, manifest_pattern:
 
     Every step resumes from its written output as long as the input files stay the same.
 
-    1. Plan the mirror sync and write the plan.
-    2. Refresh the article file table from landed packages the plan does not drop.
+    1. Plan the mirror sync, write the plan and carry it out.
+    2. Refresh the article file table from the packages that the mirror then holds.
     3. Append landed file-list lines to the log and rewrite the current manifest.
     4. Rebuild the query list (CSV with a header, queries first).
     5. Search all queries and write one hit list per query.
@@ -82,16 +83,11 @@ def refresh_corpus(spark: SparkSession, root: str, work: str, manifest_pattern:
         return read_table(spark, root, name)
 
     log_folder, work = work, f"{work}/runs/{input_state(spark, root)}"
-    plan_path = _once(spark, f"{work}/sync_plan",
-                      lambda: mirror.sync_plan(t("mirror_listings"), t("local_files")))
-    plan = spark.read.parquet(plan_path)
-
-    def article_files() -> DataFrame:
-        dropped = plan.filter(F.col("action") == "drop").select("archive_name")
-        members = t("archive_members").join(dropped, "archive_name", "left_anti")
-        return mirror.archive_unpack(members)
-
-    _once(spark, f"{work}/article_files", article_files)
+    if not is_complete(spark, f"{work}/article_files"):
+        store = MirrorStore(spark, f"{log_folder}/mirror")
+        store.adopt(t("local_files"), t("archive_members"))
+        store.sync(t("mirror_listings"), t("archive_members"))
+        write_table(store.article_files(), f"{work}/article_files")
 
     log_path = ingest_landed_lists(spark, root, log_folder, manifest_pattern)
     if not is_complete(spark, f"{work}/current_manifest/_latest"):

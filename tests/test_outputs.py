@@ -76,3 +76,11 @@ def test_compaction_leaves_nothing_to_do(spark, root, tmp_path):
         sets, done.union(first["processed"]), stored.union(first["articles"].select("pmid")), str(tmp_path / "2")
     )
     assert again["articles"].isEmpty() and again["processed"].isEmpty() and same(again["rejects"], first["rejects"])
+
+
+def test_usable_copies_stay_beside_bad_ones(spark, tmp_path):
+    rows = [("a", "1.xml", "<article/>"), ("a", "1.xml", ""), ("a", "1.xml", "<article>"), ("a", "2.xml", "<other/>"), ("a", "3.txt", "<article/>"), ("b", "1.xml", "<article/>")]
+    members = spark.createDataFrame([(a, p, len(c), c) for a, p, c in rows], "archive_name string, member_path string, member_bytes long, content string")
+    bad = outputs.run_quarantine(members, str(tmp_path))
+    assert sorted((r["member_path"], r["reason"]) for r in bad.collect()) == [("1.xml", "empty"), ("1.xml", "malformed"), ("2.xml", "not_article"), ("3.txt", "not_xml_name")]
+    assert sorted(r["archive_name"] for r in spark.read.parquet(f"{tmp_path}/usable_members").collect()) == ["a", "b"]
