@@ -7,12 +7,18 @@ result, and counts are returned, so that a run can be judged without another sca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmill.operators import compaction, hits, manifest, mirror, responses, search, vocabulary
+from litmill.sources import files
+from litmill.sources.landed import read_csv_files
 from litmill.sources.sinks import write_csv, write_hit_lists, write_table
 
+log = logging.getLogger(__name__)
+
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(write_table(df, path))
@@ -29,14 +35,32 @@ def run_vocabulary(files: DataFrame, out: str) -> DataFrame:
 def run_merge(hit_lines: DataFrame, manifest_lines: DataFrame, out: str) -> dict[str, tuple[int, int | None]]:
     """Write ``current_manifest``, ``merged`` and ``merged_csv``, and problem lines of both inputs.
 
-    Returns the number of rows and the highest pmid of each of the two tables.
+    Returns the number of rows and the highest pmid of the current manifest, the grouped hits and the merged table.
     """
     write_table(manifest.manifest_validation(manifest_lines), f"{out}/manifest_problems")
     write_table(hits.hit_list_validation(hit_lines), f"{out}/hit_list_problems")
     current = _written(manifest.current_manifest(manifest_lines), f"{out}/current_manifest")
     merged = _written(hits.merge_with_current(hit_lines, current), f"{out}/merged")
     write_csv(merged, f"{out}/merged_csv")
-    return {name: tuple(df.agg(F.count(F.lit(1)), F.max("pmid")).first()) for name, df in (("current_manifest", current), ("merged", merged))}
+    stages = {"current_manifest": current, "hits": hits.grouped_hits(hit_lines), "merged": merged}
+    return {name: tuple(df.agg(F.count(F.lit(1)), F.max("pmid")).first()) for name, df in stages.items()}
+
+
+FILE_MERGE_COLUMNS = [c for c in hits.MERGED_COLUMNS if c not in ("line_no", "last_updated")]
+
+
+def merge_files(spark: SparkSession, mirror_folder: str, list_folder: str, out: str, known_as: str | None = None) -> DataFrame:
+    """Run the merge from the CSV files of a mirror and of saved hit lists; return the merged CSV, read back.
+
+    The lines are written as tables first, so every file is read once.  ``known_as`` is what paths in
+    the result start with instead of ``mirror_folder``.  Row counts and highest pmids go to the log.
+    """
+    lines = _written(files.read_file_lists(spark, mirror_folder, known_as), f"{out}/manifest_lines")
+    found = _written(files.read_hit_lists(spark, list_folder), f"{out}/hit_list_lines")
+    for stage, (rows, highest) in run_merge(found, lines, out).items():
+        log.info("%s: %d rows, highest pmid %s", stage, rows, highest)
+    merged = read_csv_files(spark, f"{out}/merged_csv", FILE_MERGE_COLUMNS)
+    return merged.select(F.col("pmid").cast("long"), *FILE_MERGE_COLUMNS[1:])
 
 
 def run_collect(merged: DataFrame, members: DataFrame, out: str) -> DataFrame:

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from litmill.sources.landed import storage
+
 MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("archive_name", T.StringType()),
@@ -32,9 +34,7 @@ BATCH_ROWS = 256
 
 
 def _open(uri: str):
-    from pyarrow import fs
-
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = storage(uri)
     return filesystem.open_input_stream(path, compression=None)
 
 

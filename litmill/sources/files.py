@@ -1,8 +1,9 @@
 """Readers for the landed files themselves: CSV file lists, hit lists and query lists, and XML files.
 
 Each gives the columns of the table that the jobs read, so a folder of raw files can stand in for it.
-Paths may be folders, globs or lists of them.  Spark takes files whose names start
-with ``_`` or ``.`` for hidden and skips them, so land such files under other names.
+File lists and hit lists are read from a folder, whatever the names of the files in it.  For XML files and
+query lists, paths may be folders, globs or lists of them.  There Spark takes names that start with ``_`` or
+``.`` for hidden and skips them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmill.functions import text
+from litmill.sources.landed import read_csv_files
 
 # Header names of a file list and the columns they become.
 FILE_LIST_COLUMNS = {
@@ -22,9 +24,6 @@ FILE_LIST_COLUMNS = {
     "License": "license",
     "Retracted": "retracted",
 }
-_MOST_COLUMNS = 32
-# Lines of one input split fit in so many bits.
-_LINE_BITS = 26
 
 
 def _plain(name: str) -> Column:
@@ -32,41 +31,27 @@ def _plain(name: str) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def read_file_lists(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Lines of CSV file lists, aligned by the names in each file's own header.
+def read_file_lists(spark: SparkSession, folder: str, known_as: str | None = None) -> DataFrame:
+    """Lines of all CSV file lists below ``folder``, aligned by the names in each file's own header.
 
-    A column that a file lacks is null in its lines.  ``line_no`` grows within
-    a file and has gaps.  A file without a header line has no rows.
+    ``manifest_path`` is the path of the file, with ``known_as`` in the place of ``folder`` if it is given.  A column
+    that a file lacks is null in its lines.  A file that is not valid UTF-8 stops the job.
     """
-    schema = ", ".join(f"c{i} string" for i in range(_MOST_COLUMNS))
-    lines = spark.read.schema(schema).option("escape", '"').csv(path).select(
-        F.array(*(f"c{i}" for i in range(_MOST_COLUMNS))).alias("cells"),
-        _plain("_metadata.file_path").alias("manifest_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        (F.shiftleft("_metadata.file_block_start", _LINE_BITS)
-         + F.monotonically_increasing_id().bitwiseAND((1 << _LINE_BITS) - 1)).alias("line_no"),
-    )
-    is_header = F.array_contains("cells", "Article File") & F.array_contains("cells", "PMID")
-    headers = lines.filter(is_header).groupBy("manifest_path").agg(F.min_by("cells", "line_no").alias("header"))
-
-    def cell(name: str):
-        return F.get("cells", F.array_position("header", name).cast("int") - 1)
-
+    lines = read_csv_files(spark, folder, list(FILE_LIST_COLUMNS))
     typed = {"last_updated": "timestamp", "pmid": "long"}
-    columns = [cell(n).try_cast(typed.get(c, "string")).alias(c) for n, c in FILE_LIST_COLUMNS.items()]
-    return lines.filter(~F.coalesce(is_header, F.lit(False))).join(headers, "manifest_path").select(
-        F.regexp_replace("manifest_path", "^file:/*", "/").alias("manifest_path"), "line_no", *columns, "landed_at"
-    )
+    columns = [F.col(f"`{n}`").try_cast(typed.get(c, "string")).alias(c) for n, c in FILE_LIST_COLUMNS.items()]
+    base = (folder if known_as is None else known_as).rstrip("/") + "/"
+    return lines.select(F.concat(F.lit(base), "file").alias("manifest_path"), "line_no", *columns, "landed_at")
 
 
 def _whole_files(spark: SparkSession, path: str | list[str], folder: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(F.concat(F.lit(folder), _plain("_metadata.file_name")).alias("file_name"), "value")
 
 
-def read_hit_lists(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """``(file_name, line_no, line)`` of saved id lists, one small CSV file per query."""
-    lines = _whole_files(spark, path, "csv/").select("file_name", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line"))
+def read_hit_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of all saved id lists below ``folder``; ``line`` is the first column, under any header."""
+    lines = read_csv_files(spark, folder)
+    return lines.select(F.col("file").alias("file_name"), "line_no", F.coalesce("first_cell", F.lit("")).alias("line"))
 
 
 def read_responses(spark: SparkSession, path: str | list[str]) -> DataFrame:

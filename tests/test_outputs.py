@@ -38,8 +38,10 @@ def test_file_lists_are_aligned_by_name(spark, tmp_path):
 def test_hit_lists_and_queries_from_files(spark, root, tmp_path):
     (tmp_path / "lists").mkdir()
     (tmp_path / "lists" / "rare thing.csv").write_text("PMID\n5\n 7\r\n\n9\n")
-    lines = files.read_hit_lists(spark, str(tmp_path / "lists/*.csv")).orderBy("line_no").collect()
-    assert [tuple(r) for r in lines] == [("csv/rare thing.csv", i + 1, x) for i, x in enumerate(["PMID", "5", " 7\r", "", "9"])]
+    (tmp_path / "lists" / "_a or b_.csv").write_text("ids,note\n6,x\n")
+    lines = files.read_hit_lists(spark, str(tmp_path / "lists")).orderBy("file_name", "line_no").collect()
+    assert [tuple(r) for r in lines] == [("_a or b_.csv", 1, "ids"), ("_a or b_.csv", 2, "6")] + [
+        ("rare thing.csv", i + 1, x) for i, x in enumerate(["PMID", "5", " 7", "", "9"])]
 
     (tmp_path / "set é.1.xml").write_text("<PubmedArticleSet/>")
     assert [tuple(r) for r in files.read_article_sets(spark, str(tmp_path / "*.xml")).collect()] == [("set é.1", 19, "<PubmedArticleSet/>")]
@@ -54,6 +56,29 @@ def test_hit_lists_and_queries_from_files(spark, root, tmp_path):
     assert same(counts, jobs.query_hit_counts(spark, root))
 
 
+def test_merge_from_files_by_hand(spark, tmp_path):
+    lists, mirror = tmp_path / "work/csv", tmp_path / "mirror/oa_comm/xml"
+    lists.mkdir(parents=True)
+    mirror.mkdir(parents=True)
+    # Made-up files: columns in another order, quoted line breaks, a retraction, a list that Spark takes for hidden.
+    (mirror / "oa_comm_xml.PMC0.baseline.2025-12-16.filelist.csv").write_text(
+        'Article File,PMID,Retracted,Article Citation\nP/1.xml,11,no,"One,\n ""two"" \r é"\nP/2.xml,12,no,\nP/3.xml,13,no,x\n')
+    (mirror / "oa_comm_xml.incr.2026-01-01.filelist.csv").write_text("PMID,Retracted,Article File\n12,yes,P/2.xml\n13,no,Q/3.xml\n")
+    (lists / "_a or b_.csv").write_text("PMID\n11\n 13\r\nx\n")
+    (lists / "c.csv").write_text("ids,note\n11,12\n12,\n")
+
+    def merge(out):
+        got = outputs.merge_files(spark, str(tmp_path / "mirror"), str(tmp_path / "work"), str(tmp_path / out), known_as="/m")
+        return {r["pmid"]: (r["matched_queries"], r["article_citation"], r["article_path"]) for r in got.collect()}
+
+    assert merge("out") == {
+        11: ("csv/_a or b_.csv|csv/c.csv", 'One,\n "two" \r é', "/m/oa_comm/xml/P/1.xml"),
+        12: ("csv/c.csv", None, None), 13: ("csv/_a or b_.csv", None, "/m/oa_comm/xml/Q/3.xml")}
+    (lists / "damaged list.csv").write_bytes(b"PMID\n\xff\n")
+    with pytest.raises(Exception, match="damaged list.csv is not a valid UTF-8"):
+        merge("again")
+
+
 def test_merge_leaves_tables_csv_and_counts(spark, root, tmp_path):
     counts = outputs.run_merge(read_table(spark, root, "hit_list_lines"), read_table(spark, root, "manifest_lines"), str(tmp_path))
     merged = jobs.merge_hit_lists(spark, root)
