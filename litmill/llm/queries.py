@@ -116,23 +116,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _words_left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        removed, digests = [], []
-        for text, starts, ends in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "ends"))):
-            words = (text or "").encode().split()
-            kept = [w for a, b in zip([0, *ends], [*starts, len(words)]) for w in words[a:b]]
-            removed.append(len(words) - len(kept))
-            digests.append(hashlib.sha256(b" ".join(kept)).hexdigest())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
-            names=["doc_id", "n_words", "n_removed", "kept_sha256"])
-
-
 def words_without_earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 50 words that earlier ones hold."""
-    return passages.earlier_passages(_documents(spark, folder), 50).mapInArrow(
-        _words_left, "doc_id long, n_words long, n_removed long, kept_sha256 string"
+    rows = passages.earlier_passages(_documents(spark, folder), 50)
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    # Words stand between the end of one passage and the start of the next.
+    begins, ends = F.concat(F.array(F.lit(0)), "ends"), F.concat("starts", F.array(F.col("n_words").cast("int")))
+    kept = F.flatten(F.zip_with(begins, ends, lambda a, b: F.slice("words", a + 1, b - a)))
+    return rows.withColumn("words", words).withColumn("kept", kept).select(
+        "doc_id", "n_words", (F.col("n_words") - F.size("kept")).alias("n_removed"), F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256")
     )
 
 
