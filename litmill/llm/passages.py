@@ -19,8 +19,9 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litmill.llm.arrays import RollingHash, lists, mix, slices, text_buffer, word_hashes
@@ -29,7 +30,7 @@ from litmill.llm.arrays import RollingHash, lists, mix, slices, text_buffer, wor
 PHRASE_WORDS = 8
 # Bytes of text in a shard, about.  A shard is held by one task at a time.
 SHARD_BYTES = 8 << 20
-_LAST = (1 << 63) - 1
+_LAST = (1 << 62) - 1
 
 
 class _Words:
@@ -38,7 +39,7 @@ class _Words:
     def __init__(self, part: pa.RecordBatch, width: int):
         data, offsets = text_buffer(part.column("text"))
         self.hashes, self.first = word_hashes(data, offsets, fold_case=False)
-        self.names = (self.hashes >> np.uint64(32)).astype(np.uint32)
+        self.names = (self.hashes >> np.uint64(48)).astype(np.uint16)
         self.row = np.repeat(np.arange(part.num_rows), np.diff(self.first))
         self.width = width
         n = max(len(self.row) - width + 1, 0)
@@ -50,6 +51,15 @@ class _Words:
         return RollingHash(self.hashes).windows(self.width).view(np.int64), (other >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` values in a row."""
+    size = 1
+    while 2 * size <= width:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    return np.minimum(values[: len(values) - width + size], values[width - size :])
+
+
 def _picked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The phrases that the windows of each text pick."""
     for batch in batches:
@@ -57,10 +67,12 @@ def _picked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             words = _Words(part, width)
             if not len(words.starts):
                 continue
-            ranks = sliding_window_view(RollingHash(words.hashes).windows(PHRASE_WORDS), width - PHRASE_WORDS + 1)
-            at = np.unique(ranks.argmin(axis=1)[words.starts] + words.starts)
+            # Half of each hash, then the place: the first of equal phrases is picked.
+            ranks = RollingHash(words.hashes).windows(PHRASE_WORDS) >> np.uint64(32) << np.uint64(32)
+            ranks += np.arange(len(ranks), dtype=np.uint64)
+            at = np.unique(_least(ranks, width - PHRASE_WORDS + 1)[words.starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
             phrases = np.ascontiguousarray(sliding_window_view(words.names, PHRASE_WORDS)[at])
-            column = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * PHRASE_WORDS), len(at), [None, pa.py_buffer(phrases)])
+            column = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * PHRASE_WORDS), len(at), [None, pa.py_buffer(phrases)])
             row = pa.array(words.row[at])
             yield pa.RecordBatch.from_arrays(
                 [column.cast(pa.binary()), part.column("shard").take(row), part.column("place").take(row)], names=["phrase", "shard", "place"])
@@ -72,10 +84,10 @@ def _parts(table: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def _located(documents: pa.Table, phrases: pa.Table, width: int) -> pa.Table:
-    """The windows of a shard that hold a phrase that recurs, with the first and last document of each."""
+    """The windows of a shard that hold a phrase that recurs, with the first document of each and how much further the last is."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
     for phrase in phrases.column("phrase").to_pylist():
-        automaton.add_word(tuple(np.frombuffer(phrase, np.uint32).tolist()))
+        automaton.add_word(tuple(np.frombuffer(phrase, np.uint16).tolist()))
     automaton.make_automaton()
     found = []
     for part in _parts(documents) if len(phrases) else ():
@@ -89,10 +101,11 @@ def _located(documents: pa.Table, phrases: pa.Table, width: int) -> pa.Table:
         digest, check = words.digests()
         found.append(pa.table({"digest": digest[at], "check": check[at], "place": part.column("place").take(pa.array(words.row[at]))}))
     if not found:
-        return pa.table({c: pa.array([], t) for c, t in (("digest", pa.int64()), ("check", pa.int32()), ("shard", pa.int32()), ("first", pa.int64()), ("last", pa.int64()))})
+        return pa.table({c: pa.array([], t) for c, t in (("digest", pa.int64()), ("check", pa.int32()), ("shard", pa.int32()), ("first", pa.int64()), ("further", pa.int64()))})
     windows = pa.concat_tables(found).group_by(["digest", "check"]).aggregate([("place", "min"), ("place", "max")])
     shard = pa.array(np.full(len(windows), documents.column("shard")[0].as_py(), np.int32))
-    return pa.table([windows["digest"], windows["check"], shard, windows["place_min"], windows["place_max"]], names=["digest", "check", "shard", "first", "last"])
+    further = pc.subtract(windows["place_max"], windows["place_min"])
+    return pa.table([windows["digest"], windows["check"], shard, windows["place_min"], further], names=["digest", "check", "shard", "first", "further"])
 
 
 def _marked(documents: pa.Table, seen: pa.Table, width: int) -> pa.Table:
@@ -146,9 +159,9 @@ def earlier_passages(documents: DataFrame, width: int = 50) -> DataFrame:
     phrases = picked.groupBy("phrase").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.collect_set("shard").alias("shards")).filter("first < last").select("phrase", F.explode("shards").alias("shard"))
     by_shard = rows.groupBy("shard")
     windows = by_shard.cogroup(phrases.groupBy("shard")).applyInArrow(
-        partial(_located, width=width), "digest long, check int, shard int, first long, last long")
-    seen = windows.groupBy("digest", "check").agg(F.min("first").alias("first"), F.collect_list(F.struct("shard", "last")).alias("shards"))
-    later = F.filter("shards", lambda s: s["last"] > F.col("first"))
-    seen = seen.select("digest", "check", "first", F.explode(later).alias("s")).select("s.shard", "digest", "check", "first")
+        partial(_located, width=width), "digest long, check int, shard int, first long, further long")
+    # At most one row of each shard in a group.
+    earliest = F.min("first").over(Window.partitionBy("digest", "check"))
+    seen = windows.withColumn("earliest", earliest).filter("earliest < first + further").select("shard", "digest", "check", F.col("earliest").alias("first"))
     return by_shard.cogroup(seen.groupBy("shard")).applyInArrow(
         partial(_marked, width=width), "doc_id long, text string, n_words long, starts array<int>, ends array<int>")
