@@ -83,6 +83,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.
     """
     seen: dict[int, int] = {}
     for batch in batches:
+        batch = batch.append_column("text", batch.column("row").field("text"))
         for part in slices(batch):
             data, offsets = text_buffer(part.column("text"))
             starts, owner, _ = _owners(data, offsets, threshold)
@@ -152,7 +153,9 @@ def find_repeats(documents: DataFrame, threshold: int = 200) -> DataFrame:
         .mapInArrow(_repeated, "key long, at int")
         .groupBy("key").agg(F.collect_set("at").alias("anchors"))
     )
-    contexts = texts.join(anchors, "key").mapInArrow(
+    # Both joins take the same rows by the same key, so the texts are shuffled once.
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    contexts = rows.join(anchors, "key").mapInArrow(
         partial(_contexts, threshold=threshold), "anchor long, key long, low int, high int, context binary"
     )
     spans = (
@@ -160,7 +163,6 @@ def find_repeats(documents: DataFrame, threshold: int = 200) -> DataFrame:
         .mapInArrow(partial(_spans, threshold=threshold), "key long, start int, end int")
         .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
-    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
     return rows.join(spans, "key", "left").select("row.*", "repeats") if "repeats" not in documents.columns else (
         rows.join(spans, "key", "left").select(F.col("row").dropFields("repeats").alias("row"), "repeats").select("row.*", "repeats")
     )
