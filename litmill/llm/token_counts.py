@@ -14,17 +14,20 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litmill.llm.arrays import slices
 from litmill.llm.common_words import common_words
 from litmill.session import stored
 
 # Pre-tokens whose piece counts every task holds.
 COMMON = 150_000
-# Chunks of text that a task remembers the pre-tokens of.
-MEMORY_CHUNKS = 300_000
+# Chunks of text that a task remembers the pre-tokens of, about, and the longest of them.
+MEMORY_CHUNKS = 200_000
+MEMORY_LETTERS = 100
 
 
 class PreTokenizer:
@@ -97,27 +100,34 @@ def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
         have = known.value
         # Pieces of the common pre-tokens in a chunk, and its other pre-tokens.
         cut: dict[str, tuple[int, list[str]]] = {}
-        for batch in batches:
+        # In slices, so that what is held for the rare pre-tokens stays small too.
+        for part in (p for batch in batches for p in slices(batch)):
             if len(cut) > MEMORY_CHUNKS:
                 cut.clear()
-            sizes, sums, rest = [], [], []
-            for text in batch.column("text").to_pylist():
+            sizes, sums, words, times, lengths = [], [], [], [], []
+            for text in part.column("text").to_pylist():
                 text = text or ""
                 total, rare = len(cutter.special.findall(text)), Counter()
                 for chunk, n in Counter(cutter.chunks(text)).items():
                     known_chunk = cut.get(chunk)
                     if known_chunk is None:
-                        words = cutter.cut(chunk)
-                        known_chunk = cut[chunk] = (sum(have.get(w, 0) for w in words), [w for w in words if w not in have])
+                        found = cutter.cut(chunk)
+                        known_chunk = (sum(have.get(w, 0) for w in found), [w for w in found if w not in have])
+                        if len(chunk) <= MEMORY_LETTERS:
+                            cut[chunk] = known_chunk
                     total += n * known_chunk[0]
                     for word in known_chunk[1]:
                         rare[word] += n
                 sizes.append(len(text.encode()))
                 sums.append(total)
-                rest.append([{"word": w, "n": n} for w, n in rare.items()])
+                words.extend(rare.keys())
+                times.extend(rare.values())
+                lengths.append(len(rare))
+            of = pa.StructArray.from_arrays([pa.array(words, pa.string()), pa.array(times, pa.int64())], names=["word", "n"])
+            offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()),
-                 pa.array(rest, pa.list_(pa.struct({"word": pa.string(), "n": pa.int64()})))], names=["doc_id", "n_bytes", "common", "rare"],
+                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.ListArray.from_arrays(offsets, of)],
+                names=["doc_id", "n_bytes", "common", "rare"],
             )
 
     counted = stored(
