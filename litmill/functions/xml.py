@@ -32,7 +32,8 @@ def whole_number(text: str) -> int | None:
 
 
 def _parser() -> expat.XMLParserType:
-    p = expat.ParserCreate()
+    # Documents come decoded, so the encoding that they declare no longer holds.
+    p = expat.ParserCreate("utf-8")
     p.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_NEVER)
     return p
 
@@ -139,6 +140,49 @@ def citation_text(article: str | None) -> tuple[str, str]:
     return "" if title is None else "".join(title.itertext()), " ".join("".join(p.itertext()) for p in parts)
 
 
+_ARTICLE_ID = ["article", "front", "article-meta", "article-id"]
+
+
+def article_pmid(doc: str | None) -> int | None:
+    """The first positive whole number among the ``pmid`` ids in an article's metadata.
+
+    None for a malformed document, another root element, or an article without such an id.
+    """
+    if doc is None:
+        return None
+    p = _parser()
+    path: list[str] = []
+    found: list[int] = []
+    text: list[str] | None = None
+
+    def start(name, attrs):
+        nonlocal text
+        path.append(name)
+        if path == _ARTICLE_ID and attrs.get("pub-id-type") == "pmid":
+            text = []
+
+    def end(name):
+        nonlocal text
+        if text is not None and path == _ARTICLE_ID:
+            if n := whole_number("".join(text).strip()):
+                found.append(n)
+            text = None
+        path.pop()
+
+    def chars(data):
+        if text is not None:
+            text.append(data)
+
+    p.StartElementHandler = start
+    p.EndElementHandler = end
+    p.CharacterDataHandler = chars
+    try:
+        p.Parse(doc, True)
+    except expat.ExpatError:
+        return None
+    return found[0] if found else None
+
+
 def parse_disorders(doc: str | None) -> tuple[bool, list[tuple[int, str | None]]]:
     """Every ``Disorder`` element at any depth in document order: (ordinal, first Name text).
 
@@ -246,6 +290,10 @@ def _root_names(docs: pd.Series) -> pd.Series:
     return docs.map(root_name)
 
 
+def _pmids(docs: pd.Series) -> pd.Series:
+    return pd.Series([article_pmid(d) for d in docs], dtype="Int64")
+
+
 def _counts(docs: pd.Series) -> pd.DataFrame:
     parsed = [parse_count(d) for d in docs]
     return pd.DataFrame({"status": [s for s, _ in parsed], "hit_count": [c for _, c in parsed]})
@@ -260,6 +308,7 @@ def _udfs() -> dict:
     # Built on first use: creating a pandas UDF needs an active session.
     return {
         "root": F.pandas_udf(_root_names, T.StringType()),
+        "pmid": F.pandas_udf(_pmids, T.LongType()),
         "count": F.pandas_udf(_counts, "status string, hit_count long"),
         "citation": F.pandas_udf(_citations, "title string, abstract string"),
     }
@@ -275,6 +324,11 @@ def well_formed(doc: Column) -> Column:
     return xml_root(doc).isNotNull()
 
 
+def own_pmid(article: Column) -> Column:
+    """The pmid that each full-text article gives for itself; null when it has none or is malformed."""
+    return _udfs()["pmid"](article)
+
+
 def response_count(doc: Column) -> Column:
     """Struct of parse ``status`` and ``hit_count`` of each search response."""
     return _udfs()["count"](doc)

@@ -23,12 +23,11 @@ def _trimmed() -> Column:
     return text.trim_ws(F.col("line"))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with ``label``, ``trimmed`` text, ``is_header`` and ``pmid`` (null unless an id)."""
+def classified(lines: DataFrame) -> DataFrame:
+    """Lines with ``label``, ``is_header`` and ``pmid`` (null unless an id), copies included."""
     t = _trimmed()
     return (
-        lines.dropDuplicates(["file_name", "line_no"])
-        .withColumn("label", paths.hit_list_label("file_name"))
+        lines.withColumn("label", paths.hit_list_label("file_name"))
         .withColumn("is_header", F.col("line_no") == 1)
         .withColumn(
             "pmid",
@@ -37,6 +36,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines with ``label``, ``is_header`` and ``pmid`` (null unless an id)."""
+    return classified(lines.dropDuplicates(["file_name", "line_no"]))
+
+
 def counted_hits(lines: DataFrame) -> DataFrame:
     """Counted lines: not a header and an all-digit id; ``(file_name, label, line_no, pmid)``."""
     return classify_lines(lines).filter(F.col("pmid").isNotNull()).select("file_name", "label", "line_no", "pmid")
@@ -111,6 +115,19 @@ def orphan_hits(lines: DataFrame, manifest_lines: DataFrame) -> DataFrame:
     )
 
 
+def regained_hits(recovered: DataFrame, lines: DataFrame, manifest_lines: DataFrame) -> DataFrame:
+    """Add to recovered pmids whether a hit list names them, and whether that hit regains its full text.
+
+    It does not if any file-list line has the pmid: such a line may be a retraction, which must stand.
+    """
+    named = manifest_lines.select("pmid").distinct().withColumn("named", F.lit(True))
+    hit = counted_hits(lines).select("pmid").distinct().withColumn("hit", F.lit(True))
+    is_hit = F.col("hit").isNotNull()
+    return recovered.join(hit, "pmid", "left").join(named, "pmid", "left").select(
+        *recovered.columns, is_hit.alias("is_hit"), (is_hit & F.col("named").isNull()).alias("regained")
+    )
+
+
 def query_overlap(lines: DataFrame) -> DataFrame:
     """Pairs of labels whose hit sets share pmids, with sizes and Jaccard index.
 

@@ -98,6 +98,42 @@ def manifest_as_of(lines: DataFrame, as_of: str | Column) -> DataFrame:
     )
 
 
+def current_paths(lines: DataFrame) -> DataFrame:
+    """``(pmid, article_path)`` of the current manifest, from no more columns than that takes."""
+    latest = latest_lines(lines, columns=["manifest_path", "article_file", "retracted"])
+    return latest.filter(F.col("retracted") == "no").select(
+        "pmid", paths.article_path("manifest_path", "article_file").alias("article_path")
+    )
+
+
+def manifest_changes(lines: DataFrame, since: Column, until: Column) -> DataFrame:
+    """How the current manifest of ``until`` differs from that of ``since``: ``(pmid, change, old_path, new_path)``.
+
+    ``added`` and ``removed`` articles are current at one moment only, ``moved`` ones have another path and
+    ``updated`` ones another line with the same path.  Both winners come from one pass over the lines, and
+    ``until`` may lie before ``since``.
+    """
+    keyed = with_lineage(lines.filter(F.col("landed_at") <= F.greatest(since, until)))
+    line = F.struct("manifest_path", "line_no", "retracted", paths.article_path("manifest_path", "article_file").alias("path"))
+
+    def winner(moment: Column) -> Column:
+        return F.max_by(line, F.when(F.col("landed_at") <= moment, order_key("path")))
+
+    both = keyed.groupBy("pmid").agg(winner(since).alias("old"), winner(until).alias("new")).select(
+        "pmid", *[F.when(F.col(f"{side}.retracted") == "no", F.col(side)).alias(side) for side in ("old", "new")]
+    )
+    same_line = F.struct("old.manifest_path", "old.line_no").eqNullSafe(F.struct("new.manifest_path", "new.line_no"))
+    change = (
+        F.when(F.col("old").isNull(), F.lit("added"))
+        .when(F.col("new").isNull(), F.lit("removed"))
+        .when(~F.col("old.path").eqNullSafe(F.col("new.path")), F.lit("moved"))
+        .otherwise(F.lit("updated"))
+    )
+    return both.filter(~same_line).select(
+        "pmid", change.alias("change"), F.col("old.path").alias("old_path"), F.col("new.path").alias("new_path")
+    )
+
+
 def split_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lines with recognised file-list names and their lineage; and the rejected lines."""
     name = paths.base_name("manifest_path")

@@ -10,10 +10,11 @@ wins and nothing is deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litmill.functions import paths, xml
+from litmill.operators import manifest
 
 # Separators of index-page tokens: quotes, angle brackets, slash, white space.
 LISTING_SEPARATORS = r"""["'<>/\s]+"""
@@ -145,6 +146,94 @@ def archive_unpack(members: DataFrame) -> DataFrame:
     )
 
 
+def _of_files(members: DataFrame, files: DataFrame) -> DataFrame:
+    """Members, with their package keys, of the files ``(grp, member_path)`` in ``files``."""
+    keyed, wanted = with_package_keys(members), files.select("grp", "member_path").distinct()
+    same = keyed["grp"].eqNullSafe(wanted["grp"]) & keyed["member_path"].eqNullSafe(wanted["member_path"])
+    return keyed.join(wanted, same, "left_semi")
+
+
+def file_changes(members: DataFrame) -> DataFrame:
+    """The packages that added or changed each file, by package date, with the file's new content.
+
+    A package's copy of a file is its last modified one.  A copy equal to the one before it is no change.
+    """
+    copies = with_package_keys(members).groupBy("grp", "member_path", "package_date").agg(
+        F.max_by("content", F.struct("modified_at", "content")).alias("content")
+    )
+    by_date = Window.partitionBy("grp", "member_path").orderBy("package_date")
+    change = F.when(F.row_number().over(by_date) == 1, F.lit("added")).when(
+        ~F.col("content").eqNullSafe(F.lag("content").over(by_date)), F.lit("changed")
+    )
+    return copies.select("grp", "member_path", "package_date", change.alias("change"), "content").filter("change is not null")
+
+
+def landed_changes(landed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """All changes of the files that ``landed`` members touch; they replace what was known of these files.
+
+    ``earlier`` holds the members that landed before.  Packages may land in any order, so a late one can
+    turn another package's addition into a change.  Files that ``landed`` lacks are left alone.
+    """
+    return file_changes(landed.unionByName(_of_files(earlier, with_package_keys(landed)).select(landed.columns)))
+
+
+def package_paths(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Each path that a daily package holds or its file list names.
+
+    ``conflicting`` marks paths delivered more than once with different content.
+    """
+    name = paths.base_name("manifest_path")
+    listed = lines.filter(name.contains(".incr.")).select(
+        paths.archive_for_list(name).alias("archive_name"), F.col("article_file").alias("path"),
+        F.lit(True).alias("listed"), F.lit(None).cast("string").alias("digest"),
+    )
+    delivered = members.filter("archive_name is not null").select(
+        "archive_name", F.col("member_path").alias("path"), F.lit(False).alias("listed"),
+        F.coalesce(F.sha2("content", 256), F.lit("")).alias("digest"),
+    )
+    return listed.unionByName(delivered).groupBy("archive_name", "path").agg(
+        F.bool_or("listed").alias("listed"),
+        F.bool_or(~F.col("listed")).alias("delivered"),
+        F.coalesce(F.min("digest") != F.max("digest"), F.lit(False)).alias("conflicting"),
+    )
+
+
+def package_audit(package_paths: DataFrame) -> DataFrame:
+    """Per daily package: what its file list names against what it holds."""
+    def number(condition: str) -> Column:
+        return F.count_if(F.expr(f"path is not null and {condition}")).cast("long")
+
+    return package_paths.groupBy("archive_name").agg(
+        number("listed").alias("listed"),
+        number("delivered").alias("delivered"),
+        number("listed and not delivered").alias("missing"),
+        number("delivered and not listed").alias("unlisted"),
+        number("conflicting").alias("conflicting"),
+        F.bool_or("listed").alias("has_list"),
+    ).select(
+        "archive_name", "listed", "delivered", "missing", "unlisted", "conflicting",
+        (F.col("has_list") & (F.col("missing") == 0)).alias("complete"),
+    )
+
+
+def recovered_pmids(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """``(grp, article_file, accession_id, pmid)``: ids that articles give for themselves where their last line has none.
+
+    Retracted articles are left out.  Only the files in question are read as XML.
+    """
+    keyed = manifest.with_lineage(lines)
+    last = keyed.groupBy("grp", "article_file").agg(
+        F.max_by(F.struct("pmid", "retracted", "accession_id"), manifest.order_key()).alias("line")
+    )
+    unnamed = last.filter("coalesce(line.pmid, 0) = 0 and line.retracted = 'no'").select(
+        "grp", F.col("article_file").alias("member_path"), "line.accession_id"
+    )
+    files = archive_unpack(_of_files(members, unnamed)).select("grp", "member_path", xml.own_pmid(F.col("content")).alias("pmid"))
+    return unnamed.join(files.filter("pmid is not null"), ["grp", "member_path"]).select(
+        "grp", F.col("member_path").alias("article_file"), "accession_id", "pmid"
+    )
+
+
 def _fault() -> Column:
     """The first reason why a member is not a usable article file, else null."""
     root = xml.xml_root(F.col("content"))

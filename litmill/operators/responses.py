@@ -7,7 +7,7 @@ or lacks a usable count reads as zero hits, with a status saying why.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litmill.functions import paths, text, xml
@@ -105,6 +105,40 @@ def prune_queries(counted: DataFrame, flagged_only: bool = False) -> DataFrame:
     ).select("w.query", "w.slug", "hit_count", "flagged")
 
 
+def complete_lists(runs: DataFrame) -> DataFrame:
+    """``(query, run_at, ids)``: the distinct ids that each run found for each query, possibly none.
+
+    Only requests whose hit list was fetched and is as long as the response says take part.
+    """
+    parsed = xml.response_count(F.col("xml"))
+    whole = (F.col("response.status") == "ok") & (F.size("ids") == F.col("response.hit_count"))
+    return (
+        runs.filter("hit_ids is not null")
+        .select("query", "run_at", parsed.alias("response"), F.array_distinct(F.array_compact("hit_ids")).alias("ids"))
+        .filter(whole)
+        .groupBy("query", "run_at")
+        .agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
+    )
+
+
+def run_changes(runs: DataFrame) -> DataFrame:
+    """Articles ``found`` or ``lost`` by a query since the latest earlier run with a complete list of it.
+
+    A failed or cut-short fetch is no list, so it never shows as lost articles.  A query's first list gives no rows.
+    """
+    in_time = Window.partitionBy("query").orderBy("run_at")
+    compared = complete_lists(runs).select(
+        "query", "run_at", "ids", F.lag("ids").over(in_time).alias("before"), F.lag("run_at").over(in_time).alias("previous_run_at")
+    ).filter("before is not null")
+
+    def changed(change: str, some: str, others: str) -> DataFrame:
+        return compared.select(
+            "query", "run_at", F.explode(F.array_except(some, others)).alias("pmid"), F.lit(change).alias("change"), "previous_run_at"
+        )
+
+    return changed("found", "ids", "before").unionByName(changed("lost", "before", "ids"))
+
+
 def response_gaps(queries: DataFrame, responses: DataFrame) -> DataFrame:
     """Slugs of queries without a response, and response labels of no current query."""
     slugs = queries.select("query", "slug").distinct().groupBy("slug").agg(

@@ -7,7 +7,7 @@ in :mod:`litmill.plans.outputs` also leave tables, CSV files and rejects behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmill.operators import compaction, hits, manifest, mirror, responses, search, similarity, vocabulary
@@ -17,12 +17,17 @@ from litmill.session import fresh_dir, work_root
 from litmill.sources.tables import input_state, read_table
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
+DEFAULT_UNTIL = "2026-01-08 00:00:00"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _utc(moment: str) -> Column:
+    return F.lit(f"{moment}+00:00").cast("timestamp")
+
+
 def _vocab(spark: SparkSession, root: str) -> DataFrame:
     return vocabulary.vocabulary_build(_t(spark, root, "disorder_files"))
 
@@ -56,7 +61,7 @@ def manifest_latest_chronological(spark: SparkSession, root: str) -> DataFrame:
 
 def manifest_as_of(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The current manifest as it stood at ``as_of`` (UTC)."""
-    return manifest.manifest_as_of(_t(spark, root, "manifest_lines"), F.lit(f"{as_of}+00:00").cast("timestamp"))
+    return manifest.manifest_as_of(_t(spark, root, "manifest_lines"), _utc(as_of))
 
 
 def retraction_history(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +117,19 @@ def orphan_hits(spark: SparkSession, root: str) -> DataFrame:
     return hits.orphan_hits(_t(spark, root, "hit_list_lines"), _t(spark, root, "manifest_lines"))
 
 
+def topic_change_feed(spark: SparkSession, root: str, since: str = DEFAULT_AS_OF, until: str = DEFAULT_UNTIL) -> DataFrame:
+    """Full texts of hit articles added, removed, moved or updated between two moments (UTC)."""
+    changes = manifest.manifest_changes(_t(spark, root, "manifest_lines"), _utc(since), _utc(until))
+    return changes.join(hits.counted_hits(_t(spark, root, "hit_list_lines")).select("pmid"), "pmid", "left_semi")
+
+
+def pmid_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that file lists lack and the articles' own XML has, and the hits that regain their full text."""
+    lines = _t(spark, root, "manifest_lines")
+    recovered = mirror.recovered_pmids(lines, _t(spark, root, "archive_members"))
+    return hits.regained_hits(recovered, _t(spark, root, "hit_list_lines"), lines)
+
+
 def query_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of saved hit lists sharing articles, with Jaccard index."""
     return hits.query_overlap(_t(spark, root, "hit_list_lines"))
@@ -316,6 +334,14 @@ def response_gaps(spark: SparkSession, root: str) -> DataFrame:
     return responses.response_gaps(_queries(spark, root), _t(spark, root, "search_responses"))
 
 
+def new_literature_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Articles that each query found or lost since its previous complete search run, with their full text's path."""
+    changed = responses.run_changes(_t(spark, root, "search_runs"))
+    return changed.join(manifest.current_paths(_t(spark, root, "manifest_lines")), "pmid", "left").select(
+        "query", "run_at", "pmid", "change", "previous_run_at", "article_path"
+    )
+
+
 def count_list_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Saved counts that disagree with the saved id lists."""
     lines = _t(spark, root, "hit_list_lines")
@@ -397,6 +423,16 @@ def archive_unpack(spark: SparkSession, root: str) -> DataFrame:
     return mirror.archive_unpack(_t(spark, root, "archive_members"))
 
 
+def article_file_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Article files that each daily package added or changed, with their content."""
+    return mirror.file_changes(_t(spark, root, "archive_members"))
+
+
+def package_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily package against its file list: paths missing, unlisted or in conflict."""
+    return mirror.package_audit(mirror.package_paths(_t(spark, root, "manifest_lines"), _t(spark, root, "archive_members")))
+
+
 def archive_member_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Unpacked members that are not usable article files."""
     return mirror.member_quarantine(_t(spark, root, "archive_members"))

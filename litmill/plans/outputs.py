@@ -70,6 +70,14 @@ def run_collect(merged: DataFrame, members: DataFrame, out: str) -> DataFrame:
     return found.filter("found")
 
 
+def run_package_audit(manifest_lines: DataFrame, members: DataFrame, out: str) -> DataFrame:
+    """Write ``package_paths``, and those of them that are ``missing`` or ``unlisted``; return the audit of all packages."""
+    found = _written(mirror.package_paths(manifest_lines, members), f"{out}/package_paths")
+    write_table(found.filter("listed and not delivered").select("archive_name", "path"), f"{out}/missing")
+    write_table(found.filter("delivered and not listed").select("archive_name", "path"), f"{out}/unlisted")
+    return mirror.package_audit(found)
+
+
 def run_quarantine(members: DataFrame, out: str) -> DataFrame:
     """Write ``usable_members`` and ``quarantine``, which has the reasons of all others; return the latter."""
     write_table(mirror.usable_members(members), f"{out}/usable_members")

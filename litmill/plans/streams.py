@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from litmill.operators import vocabulary
 from litmill.plans import steps
 from litmill.session import fresh_dir
-from litmill.sources.sinks import read_snapshot
 from litmill.sources.tables import read_table
 from litmill.streaming import incremental
 from litmill.streaming.core import file_stream
@@ -43,9 +42,8 @@ def stream_current_manifest(spark: SparkSession, root: str) -> DataFrame:
 def stream_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-label hit totals over streamed hit-list lines."""
     work = fresh_dir(spark, "hit_totals")
-    incremental.hit_totals(_stream(spark, root, "hit_list_lines"), f"{work}/lines", f"{work}/totals",
-                           f"{work}/_checkpoint")
-    return read_snapshot(spark, f"{work}/totals").select("label", "hits", "lines")
+    incremental.hit_totals(_stream(spark, root, "hit_list_lines"), f"{work}/totals", f"{work}/_checkpoint")
+    return incremental.read_totals(spark, f"{work}/totals")
 
 
 def stream_new_abstract_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -61,9 +59,7 @@ def stream_archive_unpack(spark: SparkSession, root: str) -> DataFrame:
     """Article file table kept up to date as package members land."""
     work = fresh_dir(spark, "article_files")
     incremental.overlay_members(_stream(spark, root, "archive_members"), f"{work}/files", f"{work}/_checkpoint")
-    return read_snapshot(spark, f"{work}/files").select(
-        "grp", "member_path", "archive_name", "package_date", "content", "copies"
-    )
+    return incremental.read_article_files(spark, f"{work}/files")
 
 
 def stream_set_compaction(spark: SparkSession, root: str) -> DataFrame:

@@ -76,20 +76,32 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def hit_totals(stream: DataFrame, log_path: str, totals_path: str, checkpoint: str) -> None:
-    """Running per-label totals over hit-list lines; exact once every line has arrived."""
+def hit_totals(stream: DataFrame, totals_path: str, checkpoint: str) -> None:
+    """Running per-label totals over hit-list lines; exact once every line has arrived.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch.select("file_name", "line_no", "line"), log_path, ["file_name", "line_no"])
-        log = batch.sparkSession.read.parquet(log_path)
-        c = hits.classify_lines(log)
-        totals = c.groupBy("label").agg(
-            F.count_distinct("pmid").cast("long").alias("hits"),
-            F.count("pmid").cast("long").alias("lines"),
-        )
-        publish_snapshot(totals, totals_path)
+    Spark's state remembers which lines and which hits were seen, so each batch
+    adds only what it changes in the counts, under its own number.
+    """
+    lines = stream.select("file_name", "line_no", "line")
+    seen = {
+        "lines": hits.classified(lines.dropDuplicates(["file_name", "line_no"])),
+        "hits": hits.classified(lines).select("label", "pmid").dropDuplicates(["label", "pmid"]),
+    }
+    for count, new in seen.items():
 
-    run_batches(stream, handle, checkpoint)
+        def handle(batch: DataFrame, batch_id: int, count: str = count) -> None:
+            changes = batch.groupBy("label").agg(F.count("pmid").alias("added"))
+            write_table(changes, f"{totals_path}/count={count}/batch={batch_id}")
+
+        run_batches(new, handle, f"{checkpoint}/{count}")
+
+
+def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """``(label, hits, lines)`` as of the last batch: distinct articles and counted lines per hit list."""
+    changes = spark.read.parquet(totals_path)
+    return changes.groupBy("label").agg(
+        *[F.sum(F.when(F.col("count") == c, F.col("added")).otherwise(0)).alias(c) for c in ("hits", "lines")]
+    )
 
 
 def match_new_abstracts(stream: DataFrame, queries: DataFrame, hits_path: str, checkpoint: str) -> None:
@@ -104,23 +116,42 @@ def match_new_abstracts(stream: DataFrame, queries: DataFrame, hits_path: str, c
 
 
 def overlay_members(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Keep the newest copy of every (group, path) as package members land."""
-    keyed = mirror.with_package_keys(stream)
-    state = keyed.groupBy("grp", "member_path").agg(
-        F.max_by(
-            F.struct("archive_name", "package_date", "content"),
-            F.struct("package_date", "modified_at", "content"),
-        ).alias("w"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    """Keep the newest copy of every (group, path) as package members land.
+
+    A batch writes one row for each file that it holds, under its own number:
+    how many copies landed and, unless a newer one stands already, the newest
+    of them.  Of what stands, only the times are read, never the content.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table = batch.select(
-            "grp", "member_path", "w.archive_name", "w.package_date", "w.content", F.col("copies").cast("long")
+        spark = batch.sparkSession
+        landed = mirror.archive_unpack(batch).withColumn("at", F.struct("package_date", "modified_at"))
+        newest = F.lit(True)
+        if batch_id and table_exists(spark, table_path):
+            # A batch that runs again replaces its own rows, so those don't count.
+            before = spark.read.parquet(table_path).filter((F.col("batch") < batch_id) & F.col("newest"))
+            standing = before.groupBy(F.col("grp").alias("_grp"), F.col("member_path").alias("_path")).agg(
+                F.max(F.struct("package_date", "modified_at")).alias("standing")
+            )
+            same = F.col("grp").eqNullSafe(F.col("_grp")) & F.col("member_path").eqNullSafe(F.col("_path"))
+            landed = landed.join(standing, same, "left")
+            # Of copies with equal times the greatest content wins, which readers decide.
+            newest = F.col("standing").isNull() | (F.col("at") >= F.col("standing"))
+        rows = landed.withColumn("newest", newest).select(
+            "grp", "member_path", "archive_name", "package_date", "modified_at",
+            F.when(F.col("newest"), F.col("content")).alias("content"), "newest", "copies",
         )
-        publish_snapshot(table, table_path)
+        write_table(rows, f"{table_path}/batch={batch_id}")
+
+    run_batches(stream, handle, checkpoint)
+
 
-    run_batches(state, handle, checkpoint, output_mode="complete")
+def read_article_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """The article file table: the newest copy of every file, and how many copies landed."""
+    order = F.when(F.col("newest"), F.struct("package_date", "modified_at", "content"))
+    return spark.read.parquet(table_path).groupBy("grp", "member_path").agg(
+        F.max_by(F.struct("archive_name", "package_date", "content"), order).alias("w"), F.sum("copies").alias("copies")
+    ).select("grp", "member_path", "w.*", "copies")
 
 
 def compact_sets(stream: DataFrame, base: str, checkpoint: str) -> None:
@@ -163,7 +194,7 @@ def refresh_current_from_log(spark: SparkSession, log_path: str, table_path: str
 
 
 __all__ = [
-    "ingest_manifest", "read_log", "maintain_current_manifest", "read_current", "hit_totals",
-    "match_new_abstracts", "overlay_members", "compact_sets", "read_store", "refresh_current_from_log",
+    "ingest_manifest", "read_log", "maintain_current_manifest", "read_current", "hit_totals", "read_totals",
+    "match_new_abstracts", "overlay_members", "read_article_files", "compact_sets", "read_store", "refresh_current_from_log",
     "write_table",
 ]

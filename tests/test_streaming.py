@@ -9,7 +9,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from litmill.operators import hits, manifest, mirror, search, vocabulary
-from litmill.sources.sinks import read_snapshot
 from litmill.sources.tables import read_table
 from litmill.streaming import incremental
 from litmill.streaming.core import file_stream
@@ -68,14 +67,14 @@ def test_hit_totals_abstract_matches_and_overlay(spark):
 
     hschema, hparts = _split(spark, "hit_list_lines", F.col("line_no"), 3)
     aschema, aparts = _split(spark, "abstracts", F.col("pmid"), 3)
-    mschema, mparts = _split(spark, "archive_members", F.col("member_path"), 3)
+    mschema, mparts = _split(spark, "archive_members", F.concat("archive_name", "content"), 3)
     vocab = vocabulary.vocabulary_build(read_table(spark, ROOT, "disorder_files"))
     queries = vocabulary.distinct_queries(vocab)
     for i in range(3):
         _land(hparts[i], f"{base}/h", f"h{i}", scratch)
         _land(aparts[i], f"{base}/a", f"a{i}", scratch)
         _land(mparts[2 - i], f"{base}/m", f"m{i}", scratch)
-        incremental.hit_totals(file_stream(spark, f"{base}/h", hschema, max_files=1), f"{base}/hl", f"{base}/ht",
+        incremental.hit_totals(file_stream(spark, f"{base}/h", hschema, max_files=1), f"{base}/ht",
                                f"{base}/hc")
         incremental.match_new_abstracts(file_stream(spark, f"{base}/a", aschema, max_files=1), queries,
                                         f"{base}/ah", f"{base}/ac")
@@ -86,11 +85,11 @@ def test_hit_totals_abstract_matches_and_overlay(spark):
     c = hits.classify_lines(lines)
     want = c.groupBy("label").agg(F.count_distinct("pmid").cast("long").alias("hits"),
                                   F.count("pmid").cast("long").alias("lines"))
-    assert spark_rows(read_snapshot(spark, f"{base}/ht").select("label", "hits", "lines"))[1] == spark_rows(want)[1]
+    assert spark_rows(incremental.read_totals(spark, f"{base}/ht"))[1] == spark_rows(want)[1]
 
     got = spark.read.parquet(f"{base}/ah").select("query", "pmid")
     assert spark_rows(got)[1] == spark_rows(search.local_search(read_table(spark, ROOT, "abstracts"), queries))[1]
 
     cols = ["grp", "member_path", "archive_name", "package_date", "content", "copies"]
     want = mirror.archive_unpack(read_table(spark, ROOT, "archive_members")).select(*cols)
-    assert spark_rows(read_snapshot(spark, f"{base}/mt").select(*cols))[1] == spark_rows(want)[1]
+    assert spark_rows(incremental.read_article_files(spark, f"{base}/mt"))[1] == spark_rows(want)[1]
