@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litmill.llm.arrays import complete_groups, lists, mix, shingle_sets, slices, text_buffer, word_hashes
+from litmill.llm.arrays import complete_groups, mix, shingle_sets, slices, text_buffer, word_hashes
 from litmill.operators.components import connected_components
 from litmill.session import stored
 
@@ -169,21 +169,17 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
-def _member_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The shingles of each member, for rows whose text is the one that stands for its class."""
-    for batch in batches:
+def _member_sets(table: pa.Table, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Class and shingles of each member, for rows whose text is the one that stands for its class."""
+    names, sets = [np.zeros(0, np.int64)], []
+    for batch in table.to_batches():
         for part in slices(batch):
-            words, first = word_hashes(*text_buffer(part.column("text")))
-            sets = shingle_sets(words, first, width)
-            keep = [len(s) > 0 and _signature(s) == c for s, c in zip(sets, part.column("class").to_pylist())]
-            sets = [s for s, k in zip(sets, keep) if k]
-            part = part.filter(pa.array(keep))
-            if part.num_rows:
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("group"), part.column("parts"), part.column("class"),
-                     lists(np.concatenate(sets).view(np.int64), [len(s) for s in sets], pa.int64())],
-                    names=["group", "parts", "class", "shingles"],
-                )
+            found = shingle_sets(*word_hashes(*text_buffer(part.column("text"))), width)
+            name = part.column("class").to_numpy()
+            keep = [len(s) > 0 and _signature(s) == c for s, c in zip(found, name)]
+            names.append(name[keep])
+            sets.extend(s for s, k in zip(found, keep) if k)
+    return np.concatenate(names), sets
 
 
 def link_members(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -218,13 +214,10 @@ def link_members(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
-def _links(table: pa.Table, percent: int) -> pa.Table:
+def _links(table: pa.Table, width: int, percent: int) -> pa.Table:
     """The links among the members of two parts of a group, as a spanning forest."""
-    flat = table.column("shingles").combine_chunks()
-    at = flat.offsets.to_numpy()
-    values = flat.values.to_numpy().view(np.uint64)
-    names = table.column("class").to_numpy()
-    first = link_members([values[a:b] for a, b in zip(at[:-1], at[1:])], percent)
+    names, sets = _member_sets(table, width)
+    first = link_members(sets, percent) if sets else np.zeros(0, np.int64)
     apart = first != np.arange(len(first))
     return pa.table({"a": names[apart], "b": names[first[apart]]})
 
@@ -260,7 +253,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     # Pairs repeat what others say in many ways; a few tasks thin them out before the first star step.
     few = max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
     groups = connected_components(alike.distinct().coalesce(few).mapInArrow(_forest, "a long, b long"), "a", "b")
-    links = connected_components(_compare(texts, classes, groups, lambda table: _links(table, percent), width), "a", "b")
+    links = connected_components(_compare(texts, classes, groups, lambda table: _links(table, width, percent)), "a", "b")
     named = described.select("doc_id", "n_shingles", "class").join(
         links.select(F.col("node").alias("class"), "component"), "class", "left"
     ).select("doc_id", "n_shingles", F.coalesce("component", "class").alias("component"))
@@ -270,22 +263,21 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     )
 
 
-def _compare(texts: DataFrame, classes: DataFrame, groups: DataFrame, links: Callable[[pa.Table], pa.Table],
-             width: int) -> DataFrame:
-    """Compare the classes of each group, a pair of parts at a time."""
+def _compare(texts: DataFrame, classes: DataFrame, groups: DataFrame, links: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Compare the classes of each group, a pair of parts at a time.
+
+    Texts are sent and shingled where they are compared: they take less room than the hashes of their shingles.
+    """
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
     members = (
         groups.join(sizes, "component")
         .select(F.col("node").alias("class"), F.col("component").alias("group"), "parts")
         .join(classes.select("class", "doc_id"), "class")
     )
-    sets = texts.join(members, "doc_id").select("text", "class", "group", "parts").mapInArrow(
-        partial(_member_sets, width=width), "group long, parts int, class long, shingles array<long>"
-    )
     own = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    paired = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    paired = texts.join(members, "doc_id").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return (
         paired.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-        .select("group", "low", "high", "class", "shingles")
+        .select("group", "low", "high", "class", "text")
         .groupBy("group", "low", "high").applyInArrow(links, "a long, b long")
     )

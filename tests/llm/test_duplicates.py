@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from litmill.llm import ngram_join
 from litmill.llm.ngram_join import bin_keys, similar_documents
 from litmill.llm.repeats import cut_repeats, find_repeats, merged
 
@@ -77,3 +78,15 @@ def test_cut_keeps_whole_characters_and_all_rows(documents, texts):
     rows = {r["doc_id"]: r["text"] for r in cut.collect()}
     assert rows.keys() == {i for i, _ in texts}
     assert rows[9] == "" and rows[0] is None  # one repeated letter of two bytes; no text
+
+
+def test_groups_of_many_parts_lose_no_link(spark, monkeypatch):
+    """A chain of texts, each near the next only, and copies of one text, compared a few at a time."""
+    monkeypatch.setattr(ngram_join, "PART_ROWS", 4)
+    words = [f"w{i}" for i in range(400)]
+    chain = [" ".join(words[4 * i : 4 * i + 100]) for i in range(40)]
+    copies = [" ".join(["c"] * (i % 7) + [f"v{j}" for j in range(100)] + [f"x{i}"]) for i in range(30)]
+    texts = chain + copies
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_documents(docs).collect()}
+    assert got == {i: 0 if i < len(chain) else len(chain) for i in range(len(texts))}
