@@ -283,6 +283,39 @@ def parse_count(doc: str | None) -> tuple[str, int]:
     return ("non_numeric", 0) if n is None else ("ok", n)
 
 
+def _is_record(kind: str | None, path: list[str]) -> bool:
+    if kind == "response":
+        return path[1:] == ["IdList", "Id"]
+    if kind == "article_set":
+        return path[1:] == ["PubmedArticle"]
+    return kind == "vocabulary" and path[-1] == "Disorder"
+
+
+def record_count(doc: str | None, kind: str | None) -> int | None:
+    """Records of a work file: ids of a ``response``, articles of an ``article_set``, disorders of a ``vocabulary``.
+
+    None for a malformed document, 0 for a well-formed one of another kind.
+    """
+    if doc is None:
+        return None
+    p = _parser()
+    path: list[str] = []
+    found = 0
+
+    def start(name, attrs):
+        nonlocal found
+        path.append(name)
+        found += _is_record(kind, path)
+
+    p.StartElementHandler = start
+    p.EndElementHandler = lambda name: path.pop()
+    try:
+        p.Parse(doc, True)
+    except expat.ExpatError:
+        return None
+    return found
+
+
 # --- Spark wrappers ---------------------------------------------------------
 
 
@@ -294,6 +327,10 @@ def _pmids(docs: pd.Series) -> pd.Series:
     return pd.Series([article_pmid(d) for d in docs], dtype="Int64")
 
 
+def _record_counts(docs: pd.Series, kinds: pd.Series) -> pd.Series:
+    return pd.Series([record_count(d, k) for d, k in zip(docs, kinds)], dtype="Int64")
+
+
 def _counts(docs: pd.Series) -> pd.DataFrame:
     parsed = [parse_count(d) for d in docs]
     return pd.DataFrame({"status": [s for s, _ in parsed], "hit_count": [c for _, c in parsed]})
@@ -309,6 +346,7 @@ def _udfs() -> dict:
     return {
         "root": F.pandas_udf(_root_names, T.StringType()),
         "pmid": F.pandas_udf(_pmids, T.LongType()),
+        "records": F.pandas_udf(_record_counts, T.LongType()),
         "count": F.pandas_udf(_counts, "status string, hit_count long"),
         "citation": F.pandas_udf(_citations, "title string, abstract string"),
     }
@@ -329,6 +367,11 @@ def own_pmid(article: Column) -> Column:
     return _udfs()["pmid"](article)
 
 
+def records_in(doc: Column, kind: Column) -> Column:
+    """The number of records of each work file, by its kind; null when malformed."""
+    return _udfs()["records"](doc, kind)
+
+
 def response_count(doc: Column) -> Column:
     """Struct of parse ``status`` and ``hit_count`` of each search response."""
     return _udfs()["count"](doc)

@@ -234,6 +234,24 @@ def recovered_pmids(lines: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def retired_files(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Unpacked files that should no longer be used: ``(grp, member_path, reason, manifest_path)``.
+
+    The last line that names a file, in any licence group, decides: the article is ``retracted``, has ``moved`` to
+    another group, or no line names it (``unlisted``).
+    """
+    last = manifest.with_lineage(lines).groupBy(F.col("article_file").alias("member_path")).agg(
+        F.max_by(F.struct("retracted", "grp", "manifest_path"), manifest.order_key()).alias("line")
+    )
+    files = with_package_keys(members).select("grp", "member_path").distinct()
+    reason = (
+        F.when(F.col("line").isNull(), F.lit("unlisted"))
+        .when(~F.col("line.retracted").eqNullSafe("no"), F.lit("retracted"))
+        .when(~F.col("line.grp").eqNullSafe(F.col("grp")), F.lit("moved"))
+    )
+    return files.join(last, "member_path", "left").select("grp", "member_path", reason.alias("reason"), "line.manifest_path").filter("reason is not null")
+
+
 def _fault() -> Column:
     """The first reason why a member is not a usable article file, else null."""
     root = xml.xml_root(F.col("content"))

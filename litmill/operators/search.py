@@ -201,6 +201,17 @@ def query_hit_counts(queries: DataFrame, hits: DataFrame, keyword: str = "syndro
     )
 
 
+def hits_by_year(hits: DataFrame, abstracts: DataFrame, current: DataFrame) -> DataFrame:
+    """Per query and publication year: matching articles, those with a row in ``current``, and all up to that year.
+
+    Articles without a year form a row of their own, which has no running total.
+    """
+    articles = abstracts.select("pmid", "pub_year").join(current.select("pmid", F.lit(1).alias("open")), "pmid", "left")
+    yearly = hits.join(articles, "pmid").groupBy("query", "pub_year").agg(F.count(F.lit(1)).alias("articles"), F.count("open").alias("with_fulltext"))
+    dated = F.when(F.col("pub_year").isNotNull(), F.col("articles"))
+    return yearly.withColumn("to_date", F.when(F.col("pub_year").isNotNull(), F.sum(dated).over(Window.partitionBy("query").orderBy("pub_year"))))
+
+
 def corpus_by_pmid(hits: DataFrame) -> DataFrame:
     """Per hit pmid: its distinct matching queries in binary order and their number."""
     return hits.groupBy("pmid").agg(F.array_sort(F.collect_set("query")).alias("matched_queries")).select(

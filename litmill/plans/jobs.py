@@ -277,6 +277,12 @@ def query_fulltext_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def query_year_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Matching articles per query and publication year, with those that have open full text and the total so far."""
+    current = manifest.current_paths(_t(spark, root, "manifest_lines"))
+    return search.hits_by_year(local_search(spark, root), _t(spark, root, "abstracts"), current)
+
+
 # --- remote responses -------------------------------------------------------------
 
 
@@ -433,6 +439,11 @@ def package_audit(spark: SparkSession, root: str) -> DataFrame:
     return mirror.package_audit(mirror.package_paths(_t(spark, root, "manifest_lines"), _t(spark, root, "archive_members")))
 
 
+def retired_article_files(spark: SparkSession, root: str) -> DataFrame:
+    """Unpacked article files that are retracted, in another licence group by now, or never listed."""
+    return mirror.retired_files(_t(spark, root, "manifest_lines"), _t(spark, root, "archive_members"))
+
+
 def archive_member_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Unpacked members that are not usable article files."""
     return mirror.member_quarantine(_t(spark, root, "archive_members"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmill.operators import compaction, hits, manifest, mirror, responses, search, vocabulary
+from litmill.operators.search_index import SearchIndex
 from litmill.sources import files
 from litmill.sources.landed import read_csv_files
 from litmill.sources.sinks import write_csv, write_hit_lists, write_table
@@ -90,6 +91,33 @@ def run_search(abstracts: DataFrame, queries: DataFrame, out: str) -> DataFrame:
     return search.query_hit_counts(queries, found)
 
 
+def run_query_list(index: SearchIndex, queries: DataFrame, manifest_lines: DataFrame, out: str) -> DataFrame:
+    """Write ``matches`` of a user's own queries, and ``unmatched_queries``; return the matches with their full text's path."""
+    found = index.search(search.all_words_clauses(queries)).join(manifest.current_paths(manifest_lines), "pmid", "left")
+    matches = _written(found.select("query", "pmid", "article_path"), f"{out}/matches")
+    write_table(queries.join(matches, "query", "left_anti"), f"{out}/unmatched_queries")
+    return matches
+
+
+def load_work_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Load the XML files of a work folder into tables below ``out``, which jobs can read; return one status row for each file.
+
+    Well-formed files go to ``search_responses``, ``article_sets`` and ``disorder_files``.  All others, and files in an
+    unknown folder, are listed in ``rejected_files``.  No file is changed.
+    """
+    read = files.read_work_files(spark, folder)
+    found = spark.read.schema(read.schema).parquet(write_table(read, f"{out}/work_files", ["kind"]))
+    good = found.filter("well_formed")
+    named = [F.col("path").alias("file_name"), "xml"]
+    set_name = F.regexp_replace("path", r"^efetch/([^/]*/)?|\.xml$", "").alias("set_name")
+    write_table(good.filter("kind = 'response'").select(*named), f"{out}/search_responses.parquet")
+    write_table(good.filter("kind = 'article_set'").select(set_name, F.col("bytes").alias("set_bytes"), "xml"), f"{out}/article_sets.parquet")
+    write_table(good.filter("kind = 'vocabulary'").select(*named), f"{out}/disorder_files.parquet")
+    status = found.select("path", "kind", "bytes", "well_formed", "records")
+    write_table(status.filter("not well_formed or kind is null"), f"{out}/rejected_files")
+    return status
+
+
 def run_pruned_search(abstracts: DataFrame, queries: DataFrame, saved: DataFrame, out: str) -> DataFrame:
     """Write ``surviving_queries``, those that saved responses leave, and their id lists; return the hits."""
     kept = _written(responses.prune_queries(responses.attach_counts(queries, saved)), f"{out}/surviving_queries")

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litmill.functions import text
-from litmill.sources.landed import read_csv_files
+from litmill.functions import text, xml
+from litmill.sources.landed import read_csv_files, read_xml_files
 
 # Header names of a file list and the columns they become.
 FILE_LIST_COLUMNS = {
@@ -68,7 +68,25 @@ def read_article_sets(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_queries(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """``(query, slug)`` of a CSV with a header line whose first column holds the queries."""
-    rows = spark.read.option("header", True).option("escape", '"').csv(path)
-    named = rows.select(F.col(f"`{rows.columns[0]}`").alias("query")).filter(F.trim("query") != "").distinct()
+    """``(query, slug)`` of a CSV with a header line whose first column holds the queries, whatever its name."""
+    rows = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
+    named = rows.toDF(*(f"c{i}" for i in range(len(rows.columns)))).select(F.col("c0").alias("query")).filter(F.trim("query") != "").distinct()
     return named.withColumn("slug", text.slug(F.col("query")))
+
+
+def read_work_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, kind, bytes, xml, well_formed, records)`` of every XML file below a work folder, whatever its name.
+
+    The folder that a file lies in tells its ``kind``: search responses in ``esearch``, fetched article sets in
+    ``efetch``, and the vocabulary in ``vocabulary``; it is null elsewhere.  A file that isn't valid UTF-8 has
+    no ``xml`` and counts as malformed.  Malformed files have no records.
+    """
+    kinds = {"esearch": "response", "efetch": "article_set", "vocabulary": "vocabulary"}
+    top = F.substring_index("file", "/", 1)
+    kind = F.coalesce(*(F.when(top == name, F.lit(kind)) for name, kind in kinds.items()))
+    read = read_xml_files(spark, folder).select(
+        F.col("file").alias("path"), kind.alias("kind"), F.octet_length("content").cast("long").alias("bytes"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("xml"),
+    )
+    counted = read.withColumn("records", xml.records_in(F.col("xml"), F.col("kind")))
+    return counted.select("path", "kind", "bytes", "xml", F.col("records").isNotNull().alias("well_formed"), F.coalesce("records", F.lit(0)).alias("records"))

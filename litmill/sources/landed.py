@@ -1,8 +1,8 @@
-"""A Spark data source for landed CSV files, read as they are on disk.
+"""Spark data sources for landed CSV and XML files, read as they are on disk.
 
-Unlike Spark's own CSV reader it keeps files whose names start with ``_`` or ``.``, finds
-columns by the header of each file, reads quoted line breaks, and fails on a file that isn't valid
-UTF-8, naming it.  Files are dealt to tasks by size and streamed in batches.
+Unlike Spark's own readers they keep files whose names start with ``_`` or ``.``.  CSV columns
+are found by the header of each file, quoted line breaks are read, and a file that isn't valid UTF-8
+stops the job by name.  Files are dealt to tasks by size and streamed in batches.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 TASK_BYTES = 32 << 20
 TASK_FILES = 1000
 BATCH_ROWS = 4096
+# Bytes of whole files that are sent to Spark together, about.
+BATCH_BYTES = 4 << 20
 _FIRST = "first_cell"
 
 
@@ -36,22 +38,27 @@ class _Files(InputPartition):
         super().__init__(files)
 
 
+def _dealt(folder: str, ending: str) -> list[InputPartition]:
+    """The files below ``folder`` with that ending, dealt to tasks: name in the folder and time of the last change."""
+    filesystem, base = storage(folder)
+    found = [f for f in filesystem.get_file_info(fs.FileSelector(base, recursive=True)) if f.is_file and f.path.endswith(ending)]
+    tasks: list[list[tuple[str, int]]] = [[]]
+    size = 0
+    for f in sorted(found, key=lambda f: f.path):
+        if tasks[-1] and (size + f.size > TASK_BYTES or len(tasks[-1]) == TASK_FILES):
+            tasks.append([])
+            size = 0
+        tasks[-1].append((os.path.relpath(f.path, base), (f.mtime_ns or 0) // 1000))
+        size += f.size
+    return [_Files(files) for files in tasks]
+
+
 class _Reader(DataSourceReader):
     def __init__(self, folder: str, columns: list[str]):
         self.folder, self.columns = folder, columns
 
     def partitions(self) -> list[InputPartition]:
-        filesystem, base = storage(self.folder)
-        found = [f for f in filesystem.get_file_info(fs.FileSelector(base, recursive=True)) if f.is_file and f.path.endswith(".csv")]
-        tasks: list[list[tuple[str, int]]] = [[]]
-        size = 0
-        for f in sorted(found, key=lambda f: f.path):
-            if tasks[-1] and (size + f.size > TASK_BYTES or len(tasks[-1]) == TASK_FILES):
-                tasks.append([])
-                size = 0
-            tasks[-1].append((os.path.relpath(f.path, base), (f.mtime_ns or 0) // 1000))
-            size += f.size
-        return [_Files(files) for files in tasks]
+        return _dealt(self.folder, ".csv")
 
     def _records(self, name: str) -> Iterator[list[str | None]]:
         filesystem, base = storage(self.folder)
@@ -110,3 +117,49 @@ def read_csv_files(spark: SparkSession, folder: str, columns: list[str] | None =
     """
     spark.dataSource.register(CsvFiles)
     return spark.read.format("landed_csv").option("folder", folder).option("columns", "\n".join(columns or [_FIRST])).load()
+
+
+class _WholeReader(DataSourceReader):
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def partitions(self) -> list[InputPartition]:
+        return _dealt(self.folder, ".xml")
+
+    def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
+        filesystem, base = storage(self.folder)
+        names: list[str] = []
+        held: list[bytes] = []
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(held, pa.binary())], names=["file", "content"])
+
+        for name, _ in partition.value:
+            with filesystem.open_input_stream(f"{base}/{name}", compression=None) as raw:
+                names.append(name)
+                held.append(raw.read())
+            if sum(map(len, held)) > BATCH_BYTES:
+                yield batch()
+                names, held = [], []
+        if held:
+            yield batch()
+
+
+class XmlFiles(DataSource):
+    """All ``.xml`` files below ``folder``, each a row."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "landed_xml"
+
+    def schema(self) -> str:
+        return "file string, content binary"
+
+    def reader(self, schema) -> DataSourceReader:
+        return _WholeReader(self.options["folder"])
+
+
+def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file, content)`` of every XML file below ``folder``, as bytes; ``file`` is relative to it."""
+    spark.dataSource.register(XmlFiles)
+    return spark.read.format("landed_xml").option("folder", folder).load()
