@@ -18,7 +18,8 @@ def _rolled(turns: str) -> F.Column:
     start = F.struct(F.lit(0).cast("long").alias("now"), F.array().cast("array<bigint>").alias("all"))
 
     def add(state: F.Column, turn: F.Column) -> F.Column:
-        now = F.xxhash64(state["now"], turn["role"], turn["text"])
+        # A hash skips nulls, so say which values are null.
+        now = F.xxhash64(state["now"], turn["role"].isNull(), turn["role"], turn["text"].isNull(), turn["text"])
         return F.struct(now.alias("now"), F.concat(state["all"], F.array(now)).alias("all"))
 
     return F.aggregate(turns, start, add)["all"]

@@ -74,6 +74,13 @@ def test_longest_logs(spark):
     }
 
 
+def test_null_roles_and_texts_are_values(spark):
+    # Turns made up for this test.
+    turns = [(None, "user"), ("user", None), (None, None), ("", ""), ("user", "")]
+    table = spark.createDataFrame([(i, 0, *t) for i, t in enumerate(turns)], "conv_id long, turn int, role string, text string")
+    assert sorted(r["conv_id"] for r in conversations.longest_logs(table).collect()) == list(range(len(turns)))
+
+
 def test_repeated_words(spark):
     texts = ["a b c d e f g h i " * 2, "a " * 9, "a b c d e f g h", "", "q a b c d e f g h r a b c d e f g h s"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
