@@ -7,6 +7,8 @@
    classes that share a bin's content may be similar.  If they are, counts of
    their shingles by hash differ by no more than ``d`` either; classes that
    pass both tests belong to one group.
+   Long texts that share a passage can still pass, so each group is divided
+   again by counts that are as fine as its texts are long.
 3. Within a group, members are cut into small blocks.  The matrix holds each
    block's union of shingles; the overlap of a query with the union bounds its
    overlap with every member, and only blocks that could hold a partner are
@@ -23,15 +25,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litmill.llm.arrays import complete_groups, mix, shingle_sets, slices, text_buffer, word_hashes
 from litmill.operators.components import connected_components
 from litmill.session import stored
 
-# Members of a group that one task compares with as many others.
-PART_ROWS = 256
+# Shingles, and members, of a part of a group; one task compares two parts. A text is sent once for each part of its group.
+PART_SHINGLES = 1 << 20
+PART_ROWS = 2048
 # Members whose shingles are united in one row of the matrix.
 BLOCK_ROWS = 16
 # Largest set size of each size class, as a multiple of the one before.
@@ -39,6 +42,8 @@ _SIZE_STEP = 1.6
 # Counters of a set's shingles by hash.
 COUNTERS = 64
 _COUNTER_BITS = np.uint64(58)
+# Shingles for each counter of a sketch, at most.  With so few, unlike sets of any size differ by more than similar ones may.
+SKETCH_LOAD = 12
 
 
 def _signature(shingles: np.ndarray) -> int:
@@ -88,8 +93,14 @@ def bin_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Counts of a set's shingles by hash; their number is a power of two that grows with the set."""
+    bits = max(4, (-(-len(shingles) // SKETCH_LOAD) - 1).bit_length())
+    return np.minimum(np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
 def _described(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Set size, class and shingle counts of each document."""
+    """Set size, class, shingle counts and sketch of each document."""
     for batch in batches:
         for part in slices(batch):
             words, first = word_hashes(*text_buffer(part.column("text")))
@@ -97,8 +108,9 @@ def _described(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             counts = [np.minimum(np.bincount((s >> _COUNTER_BITS).astype(np.int64), minlength=COUNTERS), 255).astype(np.uint8).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_signature(s) if len(s) else None for s in sets], pa.int64()), pa.array(counts, pa.binary())],
-                names=["doc_id", "n_shingles", "class", "counts"],
+                 pa.array([_signature(s) if len(s) else None for s in sets], pa.int64()), pa.array(counts, pa.binary()),
+                 pa.array([_sketch(s) for s in sets], pa.binary())],
+                names=["doc_id", "n_shingles", "class", "counts", "sketch"],
             )
 
 
@@ -214,6 +226,41 @@ def link_members(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
+def alike_members(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """For each set, given by ascending size, the first set it is connected to by sketches that allow for a link."""
+    label = np.arange(len(sizes))
+    lengths = np.array([len(s) for s in sketches])
+    ends = np.searchsorted(sizes, 100 * sizes // percent, side="right")
+    for length in np.unique(lengths):
+        low, high = np.searchsorted(lengths, [length, length + 1])
+        # Partners are larger by a quarter at most, so their sketches are of this length or twice as long.
+        counts = np.empty((ends[high - 1] - low, length), np.uint8)
+        for at in range(len(counts)):
+            one = np.frombuffer(sketches[low + at], np.uint8).reshape(length, -1)
+            counts[at] = np.minimum(one.sum(axis=1), 255)
+        for member in range(low, high):
+            later = np.arange(member + 1, ends[member])
+            later = later[label[later] != label[member]]
+            if not len(later):
+                continue
+            theirs, own = counts[later - low], counts[member - low]
+            differ = (np.maximum(theirs, own) - np.minimum(theirs, own)).sum(axis=1, dtype=np.int64)
+            near = later[(100 + percent) * differ <= (100 - percent) * (sizes[member] + sizes[later])]
+            if len(near):
+                joined = np.append(label[near], label[member])
+                label[np.isin(label, joined)] = joined.min()
+    return label
+
+
+def _alike_links(table: pa.Table, percent: int) -> pa.Table:
+    """Which members of two parts of a group may be similar, as a spanning forest."""
+    table = table.sort_by("n_shingles")
+    names = table.column("class").to_numpy()
+    first = alike_members(table.column("n_shingles").to_numpy(), table.column("sketch").to_pylist(), percent)
+    apart = first != np.arange(len(first))
+    return pa.table({"a": names[apart], "b": names[first[apart]]})
+
+
 def _links(table: pa.Table, width: int, percent: int) -> pa.Table:
     """The links among the members of two parts of a group, as a spanning forest."""
     names, sets = _member_sets(table, width)
@@ -239,10 +286,10 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
         raise ValueError("percent must be between 80 and 100")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(
-        texts.mapInArrow(partial(_described, width=width), "doc_id long, n_shingles long, class long, counts binary"), "shingle-classes"
+        texts.mapInArrow(partial(_described, width=width), "doc_id long, n_shingles long, class long, counts binary, sketch binary"), "shingle-classes"
     )
     classes = described.filter("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"), F.first("sketch").alias("sketch")
     )
     keys = texts.mapInArrow(partial(_keyed, width=width, percent=percent), "key long, class long")
     shared = keys.repartition("key").sortWithinPartitions("key", "class").mapInArrow(_shared, "key long, class long")
@@ -250,10 +297,17 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
         shared.join(classes.select("class", "n_shingles", "counts"), "class")
         .repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: _forest(_alike(batches, percent)), "a long, b long")
     )
-    # Pairs repeat what others say in many ways; a few tasks thin them out before the first star step.
-    few = max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
-    groups = connected_components(alike.distinct().coalesce(few).mapInArrow(_forest, "a long, b long"), "a", "b")
-    links = connected_components(_compare(texts, classes, groups, lambda table: _links(table, width, percent)), "a", "b")
+    groups = connected_components(alike, "a", "b")
+    fine = _compare(
+        _in_parts(groups, classes.select("class", "n_shingles", "sketch"), F.ceil(F.count(F.lit(1)) / PART_ROWS)),
+        ["class", "n_shingles", "sketch"], lambda table: _alike_links(table, percent),
+    )
+    # Texts are sent and shingled where they are compared: they take less room than the hashes of their shingles.
+    parts = F.greatest(F.ceil(F.sum("n_shingles") / PART_SHINGLES), F.ceil(F.count(F.lit(1)) / PART_ROWS))
+    members = _in_parts(connected_components(fine, "a", "b"), classes.select("class", "doc_id", "n_shingles"), parts)
+    links = connected_components(
+        _compare(texts.join(members, "doc_id"), ["class", "text"], lambda table: _links(table, width, percent)), "a", "b"
+    )
     named = described.select("doc_id", "n_shingles", "class").join(
         links.select(F.col("node").alias("class"), "component"), "class", "left"
     ).select("doc_id", "n_shingles", F.coalesce("component", "class").alias("component"))
@@ -263,21 +317,20 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     )
 
 
-def _compare(texts: DataFrame, classes: DataFrame, groups: DataFrame, links: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Compare the classes of each group, a pair of parts at a time.
+def _in_parts(groups: DataFrame, classes: DataFrame, parts: Column) -> DataFrame:
+    """``classes`` with their ``group``, and the number of ``parts`` that it is cut into."""
+    named = groups.select(F.col("node").alias("class"), F.col("component").alias("group")).join(classes, "class")
+    return named.join(named.groupBy("group").agg(parts.cast("int").alias("parts")), "group")
 
-    Texts are sent and shingled where they are compared: they take less room than the hashes of their shingles.
-    """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
-    members = (
-        groups.join(sizes, "component")
-        .select(F.col("node").alias("class"), F.col("component").alias("group"), "parts")
-        .join(classes.select("class", "doc_id"), "class")
-    )
+
+def _compare(members: DataFrame, columns: list[str], links: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The links within each group, found for a pair of its parts at a time from ``columns`` of the members."""
     own = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    paired = texts.join(members, "doc_id").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    paired = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    # Comparing takes long for few bytes, so partitions are not to be merged by their size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        paired.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-        .select("group", "low", "high", "class", "text")
+        paired.select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *columns)
+        .repartition(tasks, "group", "low", "high")
         .groupBy("group", "low", "high").applyInArrow(links, "a long, b long")
     )

@@ -47,6 +47,20 @@ def test_similar_sets_always_share_a_key(percent):
             assert np.intersect1d(bin_keys(a, percent), bin_keys(b, percent)).size
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sketches_part_unlike_sets_and_no_similar_ones(percent):
+    random = np.random.default_rng(6)
+    sets = []
+    for size in [*range(1, 40), 190, 200, 760, 770, 1530, 1540, 6000]:
+        a = random.integers(0, 2**64, size, dtype=np.uint64)
+        sets += [a, a[: len(a) - (100 - percent) * len(a) // 100]]  # the least that is similar enough
+    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    label = ngram_join.alike_members(np.array([len(sets[i]) for i in order]), [ngram_join._sketch(sets[i]) for i in order], percent)
+    group = dict(zip(order, label))
+    assert all(group[i] == group[i + 1] for i in range(0, len(sets), 2))
+    assert len({group[i] for i in order if len(sets[i]) > 150}) == 7
+
+
 def test_no_documents(nothing):
     assert similar_documents(nothing).count() == 0
     assert find_repeats(nothing).count() == 0
