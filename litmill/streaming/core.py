@@ -16,11 +16,15 @@ from pyspark.sql.types import StructType
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
                 max_files: int | None = None) -> DataFrame:
-    """A stream of the rows of Parquet files landing in ``folder`` whose names match ``pattern``."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the rows of Parquet files landing in ``folder`` whose names match ``pattern``.
+
+    A matching folder stands for a table of several files: those that land in it are read too.
+    """
+    r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    # Spark takes a plain path for a folder, but a glob for files and folders alike.
+    return r.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def run_batches(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
