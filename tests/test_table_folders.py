@@ -48,6 +48,7 @@ TABLES = {
 # What to look at in each row of a job's result, and what that is over all rows.
 RESULTS = {
     "corpus_refresh_run": (lambda r: (r["pmid"], r["accession_id"]), {(1, "PMC1"), (2, None)}),
+    "daily_refresh": (lambda r: (r["pmid"], r["accession_id"]), {(1, "PMC1"), (2, None)}),
 }
 
 
