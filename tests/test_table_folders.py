@@ -50,6 +50,7 @@ RESULTS = {
     "corpus_refresh_run": (lambda r: (r["pmid"], r["accession_id"]), {(1, "PMC1"), (2, None)}),
     "daily_refresh": (lambda r: (r["pmid"], r["accession_id"]), {(1, "PMC1"), (2, None)}),
     "manifest_stream_ingest": (lambda r: (r["line_no"], r["pmid"]), {(1, 1), (2, 2), (3, 2)}),
+    "stream_archive_unpack": (lambda r: (r["member_path"], r["content"]), {("PMC0/1.xml", "<article/>"), ("PMC0/2.xml", "<article>new</article>")}),
 }
 
 
