@@ -52,6 +52,7 @@ RESULTS = {
     "manifest_stream_ingest": (lambda r: (r["line_no"], r["pmid"]), {(1, 1), (2, 2), (3, 2)}),
     "stream_archive_unpack": (lambda r: (r["member_path"], r["content"]), {("PMC0/1.xml", "<article/>"), ("PMC0/2.xml", "<article>new</article>")}),
     "stream_current_manifest": (lambda r: (r["pmid"], r["accession_id"]), {(1, "PMC1")}),
+    "stream_hit_counts": (lambda r: (r["hits"], r["lines"]), {(2, 2)}),
 }
 
 
