@@ -53,6 +53,7 @@ RESULTS = {
     "stream_archive_unpack": (lambda r: (r["member_path"], r["content"]), {("PMC0/1.xml", "<article/>"), ("PMC0/2.xml", "<article>new</article>")}),
     "stream_current_manifest": (lambda r: (r["pmid"], r["accession_id"]), {(1, "PMC1")}),
     "stream_hit_counts": (lambda r: (r["hits"], r["lines"]), {(2, 2)}),
+    "stream_new_abstract_matches": (lambda r: (r["query"], r["pmid"]), {("Red fever", 1), ("Red fever", 2)}),
 }
 
 
