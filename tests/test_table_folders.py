@@ -54,6 +54,7 @@ RESULTS = {
     "stream_current_manifest": (lambda r: (r["pmid"], r["accession_id"]), {(1, "PMC1")}),
     "stream_hit_counts": (lambda r: (r["hits"], r["lines"]), {(2, 2)}),
     "stream_new_abstract_matches": (lambda r: (r["query"], r["pmid"]), {("Red fever", 1), ("Red fever", 2)}),
+    "stream_set_compaction": (lambda r: (r["pmid"], r["set_name"]), {(7, "a"), (8, "b")}),
 }
 
 
