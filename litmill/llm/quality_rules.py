@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 # Characters of an n-gram; a shorter word is one n-gram.
 NGRAM = 3
-# Trusted documents that the ratios are learned from.  Their ids are sent to every task, so that no text is shuffled.
-TRUSTED_DOCUMENTS = 200_000
+# Up to so many ids of trusted documents are sent to every task, so that no text is shuffled; more are joined by a shuffle.
+BROADCAST_IDS = 5_000_000
 # Counters that n-grams are hashed to; a power of two.
 BUCKETS = 1 << 14
 # Mean log-likelihood ratio per n-gram below which a document goes.
@@ -77,11 +77,12 @@ def _let(value: Column, body) -> Column:
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket the log of its share in trusted documents over its share in all, smoothed by one.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents, of which ``TRUSTED_DOCUMENTS`` at most are used.  All
-    documents count for the raw corpus.  Without trusted words every ratio is 0.
+    ``trusted`` holds the ``doc_id`` of the trusted documents, which all count.  All documents count for the raw
+    corpus.  Without trusted words every ratio is 0.
     """
-    chosen = trusted.filter("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    chosen = trusted.filter("doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    few = chosen.count() <= BROADCAST_IDS
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen) if few else chosen, "doc_id", "left")
     # A word is cut into n-grams once, however often it stands in the corpus.
     words = texts.select(F.explode(words_of(F.col("text"))).alias("word"), "trusted").groupBy("word").agg(
         F.count("trusted").alias("target"), F.count(F.lit(1)).alias("raw")

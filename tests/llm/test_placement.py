@@ -131,3 +131,12 @@ def test_fingerprints(documents, texts):
             assert row["like"] > 0.8
     near, other = (next(r for r in rows if r["doc_id"] == i) for i in (14, 45))
     assert fingerprints.likenesses_of(*(__import__("pyarrow").array([bytes(r["own"])]) for r in (near, other)))[0].as_py() < 0.3
+
+
+@pytest.mark.parametrize("most", [quality_rules.BROADCAST_IDS, 0])
+def test_every_trusted_document_counts(spark, monkeypatch, most):
+    monkeypatch.setattr(quality_rules, "BROADCAST_IDS", most)
+    trusted = spark.range(300_000).withColumnRenamed("id", "doc_id")
+    documents = trusted.filter("doc_id % 1000 = 0").withColumn("text", F.lit("one two three"))
+    # All of the corpus is trusted, so no n-gram tells the two apart.
+    assert max(map(abs, quality_rules.log_ratios(documents, trusted))) < 1e-9
