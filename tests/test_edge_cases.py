@@ -158,3 +158,16 @@ def test_plan_applied_leaves_nothing_to_load(spark):
     replan = mirror.sync_plan(listings, after)
     assert replan.filter(F.col("action") == "load").count() == 0
     assert replan.filter(F.col("action") == "drop").count() == 0
+
+
+def test_smallest_set_wins_when_sets_are_large(spark):
+    def article(pmid: int, text: str) -> str:
+        return f"<PubmedArticle><MedlineCitation><PMID>{pmid}</PMID></MedlineCitation>{text}</PubmedArticle>"
+
+    large = "x" * 5_000_000
+    rows = [(name, size, f"<PubmedArticleSet>{''.join(articles)}</PubmedArticleSet>") for name, size, articles in (
+        ("a", 3, [article(1, large), article(2, "a")]), ("b", 2, [article(1, "b"), article(3, large)]), ("c", 1, [article(3, "c")]),
+    )]
+    parsed = compaction.parse_sets(spark.createDataFrame(rows, "set_name string, set_bytes long, xml string").coalesce(1))
+    got = {(r["pmid"], r["set_name"], r["n_sets"]) for r in compaction.article_first_seen(parsed).collect()}
+    assert got == {(1, "b", 2), (2, "a", 1), (3, "c", 2)}
