@@ -5,8 +5,8 @@ encoded by itself.  It starts as its bytes; then the neighbours that form the
 token of lowest rank are merged, again and again, until no two of them form a
 token.  Ids are ranks.
 
-Common words are encoded in Spark by a fold over their byte arrays, with the
-ranks as a literal.  The fold takes about 0.2 ms a word, so the many words that
+Common words are encoded in Spark by a fold over their bytes, each with the ranks
+of the tokens that occur in it.  The fold takes about 0.2 ms a word, so the many words that
 occur a few times only are merged in the tasks that read the texts, all distinct
 ones of a batch at once.
 """
@@ -14,7 +14,6 @@ ones of a batch at once.
 from __future__ import annotations
 
 import base64
-import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litmill.llm.arrays import lists
+from litmill.llm.arrays import lists, slices
 from litmill.llm.common_words import common_words
 
 # How texts are cut into words unless another pattern is given.
@@ -35,11 +34,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 COMMON = 20_000
 LONGEST_COMMON = 64
 # Pieces of text whose ids a task remembers.
-MEMORY_PIECES = 200_000
-# Texts that are encoded at once.
-BATCH_TEXTS = 1000
+MEMORY_PIECES = 50_000
+# Bytes of text that are encoded at once, about: merging takes some 100 times their space.
+BATCH_BYTES = 1 << 18
 _NONE = 1 << 30
-_TABLE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -85,32 +83,39 @@ class Vocabulary:
         return regex.compile(self.pattern)
 
 
-def fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of a word given as an array of the ids of its bytes."""
-    keys: list[list[int]] = [[] for _ in range(_TABLE)]
-    formed: list[list[int]] = [[] for _ in range(_TABLE)]
-    for key, rank in zip(*(x.tolist() for x in vocabulary.pairs)):
-        at = ((key >> 32) * 31 + (key & 0xFFFFFFFF)) % _TABLE
-        keys[at].append(key)
-        formed[at].append(rank)
-    keys_of = F.from_json(F.lit(json.dumps(keys)), "array<array<bigint>>")
-    formed_of = F.from_json(F.lit(json.dumps(formed)), "array<array<int>>")
-
+def fold_merges(word: Column, ranks: Column) -> Column:
+    """The ids of a word given as bytes; ``ranks`` maps the tokens that occur in it to their ids."""
     def let(value: Column, body) -> Column:
         return F.element_at(F.transform(F.array(value), body), 1)
 
     def rank(left: Column, right: Column) -> Column:
-        at = (left * 31 + right) % _TABLE
-        place = F.array_position(F.get(keys_of, at), F.shiftleft(left.cast("long"), 32) + right)
-        return F.coalesce(F.get(F.get(formed_of, at), place.cast("int") - 1), F.lit(_NONE))
-
-    def merge(ids: Column, _: Column) -> Column:
-        ranks = F.zip_with(F.slice(ids, 1, F.size(ids) - 1), F.slice(ids, 2, F.size(ids) - 1), rank)
-        return F.when(F.size(ids) < 2, ids).otherwise(let(ranks, lambda r: let(F.array_min(r), lambda least: F.when(least == _NONE, ids).otherwise(
-            let(F.array_position(r, least).cast("int"), lambda at: F.concat(F.slice(ids, 1, at - 1), F.array(least), F.slice(ids, at + 2, F.size(ids))))
+        return F.coalesce(F.try_element_at(ranks, F.concat(left, right)), F.lit(_NONE))
+
+    def merge(parts: Column, _: Column) -> Column:
+        found = F.zip_with(F.slice(parts, 1, F.size(parts) - 1), F.slice(parts, 2, F.size(parts) - 1), rank)
+        return F.when(F.size(parts) < 2, parts).otherwise(let(found, lambda r: let(F.array_min(r), lambda least: F.when(least == _NONE, parts).otherwise(
+            let(F.array_position(r, least).cast("int"), lambda at: F.concat(
+                F.slice(parts, 1, at - 1), F.array(F.concat(F.get(parts, at - 1), F.get(parts, at))), F.slice(parts, at + 2, F.size(parts))
+            ))
         ))))
 
-    return F.when(F.size(word) < 2, word).otherwise(F.aggregate(F.sequence(F.lit(2), F.size(word)), word, merge))
+    single = F.transform(F.sequence(F.lit(1), F.octet_length(word)), lambda i: F.substring(word, i, F.lit(1)))
+    return F.transform(F.aggregate(single, single, merge), lambda part: F.try_element_at(ranks, part))
+
+
+def folded(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``word, ids`` for each distinct, non-empty ``word``.
+
+    A word meets the tokens that occur in it by a join, so no plan holds the vocabulary.
+    """
+    tokens = words.sparkSession.createDataFrame([(bytearray(t), rank) for rank, t in enumerate(vocabulary.tokens)], "token binary, rank int")
+    size = F.octet_length("bytes")
+    pieces = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda at: F.transform(
+        F.sequence(F.lit(1), size - at + 1), lambda length: F.substring("bytes", at, length))))
+    words = words.select("word", F.encode("word", "utf-8").alias("bytes")).distinct()
+    found = words.select("word", "bytes", F.explode(F.array_distinct(pieces)).alias("token")).join(tokens, "token")
+    ranks = found.groupBy("word", "bytes").agg(F.map_from_entries(F.collect_list(F.struct("token", "rank"))).alias("ranks"))
+    return ranks.select("word", fold_merges(F.col("bytes"), F.col("ranks")).alias("ids"))
 
 
 def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
@@ -185,16 +190,14 @@ def encoded(documents: DataFrame, vocabulary: Vocabulary, sampled: DataFrame | N
     spark = documents.sparkSession
     first = spark.sparkContext.broadcast(vocabulary)
     words = common_words(documents if sampled is None else sampled, vocabulary.words.findall, COMMON).filter(F.octet_length("word") <= LONGEST_COMMON)
-    of_byte = {w: vocabulary.of_byte[np.frombuffer(w.encode(), np.uint8)].tolist() for (w,) in words.collect()}
-    folded = spark.createDataFrame(list(of_byte.items()), "word string, bytes array<int>").repartition(spark.sparkContext.defaultParallelism)
-    ids = folded.select("word", fold_merges(F.col("bytes"), vocabulary).alias("ids")).collect()
-    common = spark.sparkContext.broadcast({r["word"]: np.array(r["ids"], np.int32).tobytes() for r in ids})
+    # Spread again, as the fold takes time and not space.
+    ids = folded(words.repartition(spark.sparkContext.defaultParallelism), vocabulary).toArrow()
+    common = spark.sparkContext.broadcast({w: np.array(i, np.int32).tobytes() for w, i in zip(ids.column("word").to_pylist(), ids.column("ids").to_pylist())})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(first.value, common.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, BATCH_TEXTS):
-                part = batch.slice(at, BATCH_TEXTS)
+            for part in slices(batch, limit=BATCH_BYTES):
                 found = encoder.encode([t or "" for t in part.column("text").to_pylist()])
                 yield part.append_column("ids", lists(np.frombuffer(b"".join(found), np.int32), [len(f) // 4 for f in found], pa.int32()))
 
