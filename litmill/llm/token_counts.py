@@ -10,6 +10,7 @@ that reads the text.  Only the rare rest is shuffled for the join.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -25,8 +26,10 @@ from litmill.session import stored
 
 # Pre-tokens whose piece counts every task holds.
 COMMON = 150_000
+# Pre-tokens that are looked up at once.
+BATCH_WORDS = 1000
 # Chunks of text that a task remembers the pre-tokens of, about, and the longest of them.
-MEMORY_CHUNKS = 200_000
+MEMORY_CHUNKS = 100_000
 MEMORY_LETTERS = 100
 
 
@@ -70,11 +73,14 @@ class PreTokenizer:
 
     def pieces(self, words: list[str]) -> list[int]:
         """The number of pieces of each pre-token."""
-        return [len(e.ids) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        parts = (words[at : at + BATCH_WORDS] for at in range(0, len(words), BATCH_WORDS))
+        return [len(e.ids) for part in parts for e in self.tokenizer.encode_batch(part, add_special_tokens=False)]
 
 
 def _pieces(words: DataFrame, cutter: PreTokenizer) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core; more threads would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("word"), pa.array(cutter.pieces(batch.column("word").to_pylist()), pa.int64())], names=["word", "pieces"]
