@@ -19,13 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litmill.llm.arrays import slices
 from litmill.session import stored
 
 LETTERS = re.compile("[a-zÀ-ÿ]+")
 # Closes a word; never a letter.
 TERMINATOR = "$"
 # Distinct words that a task counts before it hands them on.
-_HELD_WORDS = 200_000
+_HELD_WORDS = 100_000
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,8 +34,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
 
     found: Counter[str] = Counter()
-    for batch in batches:
-        for text in pc.ascii_lower(batch.column("text")):
+    for part in (p for batch in batches for p in slices(batch)):
+        for text in pc.ascii_lower(part.column("text")):
             found.update(LETTERS.findall(text.as_py() or ""))
             if len(found) > _HELD_WORDS:
                 yield flushed()
