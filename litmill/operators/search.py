@@ -16,7 +16,9 @@ Plan, per job:
 3. Each query is checked once per candidate document, at its *driver*
    term: the rarest term of each word in its cheapest clause, rarity being
    the corpus document frequency computed from the same shuffle output.
-   The check itself is a JVM higher-order expression over small arrays.
+   The check itself is a JVM higher-order expression over small arrays.  Most
+   candidates never reach it: each document carries a small bitmap of its terms,
+   in which up to three terms that the query can't do without are looked up first.
    The driver terms are stored too: Spark knows their size and broadcasts them
    while they are small.
 
@@ -32,6 +34,10 @@ from pyspark.sql import functions as F
 from litmill.functions import text
 from litmill.session import stored, work_root
 
+# Size of the bitmap that tells which terms a document lacks, and terms of a query that are looked up in it.
+BITMAP_LONGS = 16
+LOOKED_UP = 3
+
 
 def folded_tokens(abstracts: DataFrame) -> Column:
     """Tokens of title and abstract joined by a space."""
@@ -130,6 +136,22 @@ def materialize(small: DataFrame) -> DataFrame:
     return small.checkpoint(eager=True)
 
 
+def _bit(term: Column) -> Column:
+    """The place of a term in the bitmap of a document."""
+    return F.pmod(F.xxhash64(term), F.lit(64 * BITMAP_LONGS)).cast("int")
+
+
+def _bitmap() -> Column:
+    """Aggregate: a bitmap with every ``place`` set, as 64-bit integers."""
+    mask = F.expr("shiftleft(1L, place % 64)")
+    return F.array(*[F.coalesce(F.bit_or(F.when(F.shiftright("place", 6) == i, mask)), F.lit(0).cast("long")) for i in range(BITMAP_LONGS)])
+
+
+def _may_hold(bitmap: Column, place: Column) -> Column:
+    """False only if the term at ``place`` is missing; a null place asks for nothing."""
+    return F.coalesce(F.getbit(F.get(bitmap, F.shiftright(place, 6)), place % 64) == 1, F.lit(True))
+
+
 def _satisfied(clauses: Column, dterms: Column) -> Column:
     return F.forall(
         clauses,
@@ -147,7 +169,7 @@ def match_clauses(doc_terms: DataFrame, query_clauses: DataFrame) -> DataFrame:
     qc = materialize(query_clauses.filter(F.size("clauses") > 0))
     qterms = qc.select(F.explode(F.flatten(F.flatten("clauses"))).alias("term")).distinct()
     word_rows = qc.select("query", F.posexplode("clauses").alias("ci", "clause")).select(
-        "query", "ci", F.posexplode("clause").alias("wi", "word")
+        "query", "ci", (F.size("clause") == 1).alias("required"), F.posexplode("clause").alias("wi", "word")
     )
 
     occ = doc_terms.join(qterms, "term", "left_semi")
@@ -156,10 +178,13 @@ def match_clauses(doc_terms: DataFrame, query_clauses: DataFrame) -> DataFrame:
     # nothing upstream.
     # The check takes time, not space, so its tasks are not merged when they are small.
     spread = occ.repartition(int(occ.sparkSession.conf.get("spark.sql.shuffle.partitions")), "pmid")
-    dterms = stored(spread.groupBy("pmid").agg(F.collect_set("term").alias("dterms")), "document-terms")
+    dterms = stored(
+        spread.withColumn("place", _bit(F.col("term"))).groupBy("pmid").agg(F.collect_set("term").alias("dterms"), _bitmap().alias("bitmap")),
+        "document-terms",
+    )
     df = dterms.select(F.explode("dterms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
-    wt = word_rows.select("query", "ci", "wi", F.explode("word").alias("term")).join(df, "term", "left")
+    wt = word_rows.select("query", "ci", "wi", "required", F.explode("word").alias("term")).join(df, "term", "left")
     cost = F.coalesce(F.col("df"), F.lit(0))
     words = wt.groupBy("query", "ci", "wi").agg(
         F.min_by("term", F.struct(cost, F.col("term"))).alias("driver"), F.min(cost).alias("cost")
@@ -168,11 +193,16 @@ def match_clauses(doc_terms: DataFrame, query_clauses: DataFrame) -> DataFrame:
         F.sum("cost").alias("ccost"), F.array_sort(F.array_distinct(F.collect_list("driver"))).alias("dset")
     )
     best = clause_cost.groupBy("query").agg(F.min_by("dset", F.struct("ccost", "ci")).alias("dset"))
-    drivers = stored(best.join(qc, "query").select(
-        "query", "dset", "clauses", F.explode("dset").alias("term")
+    # Of the terms that every match holds, the rarest tell most.
+    rarest = F.slice(F.array_sort(F.collect_set(F.when(F.col("required"), F.struct(cost.alias("cost"), "term")))), 1, LOOKED_UP)
+    places = wt.groupBy("query").agg(rarest.alias("rarest")).select("query", F.transform("rarest", lambda t: _bit(t["term"])).alias("places"))
+    drivers = stored(best.join(qc, "query").join(places, "query").select(
+        "query", "dset", "clauses", "places", F.explode("dset").alias("term")
     ), "driver-terms")
 
-    cand = dterms.select("pmid", "dterms", F.explode("dterms").alias("term")).join(drivers, "term")
+    cand = dterms.select("pmid", "dterms", "bitmap", F.explode("dterms").alias("term")).join(drivers, "term")
+    for i in range(LOOKED_UP):
+        cand = cand.filter(_may_hold(F.col("bitmap"), F.get("places", F.lit(i))))
     first_driver = F.col("term") == F.array_min(F.filter("dset", lambda d: F.array_contains(F.col("dterms"), d)))
     return cand.filter(first_driver & _satisfied(F.col("clauses"), F.col("dterms"))).select("query", "pmid")
 
