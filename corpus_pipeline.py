@@ -67,9 +67,9 @@ def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     vocabulary = byte_bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = docs.select("doc_id", "source", "text")
-    ids = byte_bpe.encoded(in_mixed_order(texts), vocabulary, sampled=texts)
-    same = byte_bpe.decoded(F.col("ids"), vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"), "position")
+    # Checked where they are encoded, so that a task needs one Python process and not two.
+    ids = byte_bpe.encoded(in_mixed_order(texts), vocabulary, sampled=texts, check=True)
+    return ids.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", "round_trip", "position")
 
 
 STAGES = [

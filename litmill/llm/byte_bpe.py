@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -178,15 +179,18 @@ class _Encoder:
         return [b"".join(map(self.seen.__getitem__, p)) for p in pieces]
 
 
-def encoded(documents: DataFrame, vocabulary: Vocabulary, sampled: DataFrame | None = None) -> DataFrame:
+def encoded(documents: DataFrame, vocabulary: Vocabulary, sampled: DataFrame | None = None, check: bool = False) -> DataFrame:
     """``documents`` with ``ids``, the array of token ids of ``text``.
 
     There are no special tokens; their strings in a text are ordinary text.
     Null and empty texts have no ids.  An existing column ``ids`` is replaced.
     Rows keep their order.  Common words are looked for in ``sampled``, if given:
     the same texts in a form that takes less work to read.
+
+    With ``check``, the ids are decoded again in the same task, and ``round_trip``
+    tells whether that gives the bytes of the text (none for null).  An existing column ``round_trip`` is replaced.
     """
-    documents = documents.drop("ids")
+    documents = documents.drop("ids", "round_trip") if check else documents.drop("ids")
     spark = documents.sparkSession
     first = spark.sparkContext.broadcast(vocabulary)
     words = common_words(documents if sampled is None else sampled, vocabulary.words.findall, COMMON).filter(F.octet_length("word") <= LONGEST_COMMON)
@@ -196,16 +200,23 @@ def encoded(documents: DataFrame, vocabulary: Vocabulary, sampled: DataFrame | N
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(first.value, common.value)
+        decode = _decoder(first.value)
         for batch in batches:
             for part in slices(batch, limit=BATCH_BYTES):
                 found = encoder.encode([t or "" for t in part.column("text").to_pylist()])
-                yield part.append_column("ids", lists(np.frombuffer(b"".join(found), np.int32), [len(f) // 4 for f in found], pa.int32()))
+                ids = lists(np.frombuffer(b"".join(found), np.int32), [len(f) // 4 for f in found], pa.int32())
+                out = part.append_column("ids", ids)
+                if check:
+                    text = pc.fill_null(part.column("text").cast(pa.binary()), b"")
+                    out = out.append_column("round_trip", pc.equal(decode(ids), text))
+                yield out
 
-    return documents.mapInArrow(encode, documents.withColumn("ids", F.array().cast("array<int>")).schema)
+    result = documents.withColumn("ids", F.array().cast("array<int>"))
+    return documents.mapInArrow(encode, (result.withColumn("round_trip", F.lit(None).cast("boolean")) if check else result).schema)
 
 
-def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for."""
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from arrays of ids to the bytes that they stand for."""
     table = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
     sizes = np.array([len(t) for t in vocabulary.tokens], np.int64)
     places = np.cumsum(sizes) - sizes
@@ -220,4 +231,10 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
         values, at = column.values.to_numpy(), column.offsets.to_numpy()
         return pa.array([join(values[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary(), mask=column.is_null().to_numpy(zero_copy_only=False))
 
-    return F.arrow_udf(lambda column: join_all(column), "binary")(ids)
+    return join_all
+
+
+def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The bytes that an array of ids stands for."""
+    decode = _decoder(vocabulary)
+    return F.arrow_udf(lambda column: decode(column), "binary")(ids)

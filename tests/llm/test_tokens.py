@@ -48,6 +48,15 @@ def test_ids_and_round_trip(spark, vocabulary, library):
         assert bytes(row["bytes"]).decode() == (row["text"] or "")
 
 
+def test_ids_are_checked_by_the_task_that_encodes(spark, vocabulary):
+    rows = spark.createDataFrame(list(enumerate(odd_texts())), "id long, text string").repartition(3)
+    got = encoded(rows, vocabulary, check=True)
+    # A step of its own would need a second Python process for each task.
+    assert got._jdf.queryExecution().executedPlan().toString().count("Python") == 0
+    assert [r["round_trip"] for r in got.collect()] == [True] * rows.count()
+    assert got.drop("round_trip").exceptAll(encoded(rows, vocabulary)).count() == 0
+
+
 def test_counts(spark):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(path)
