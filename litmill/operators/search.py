@@ -10,20 +10,13 @@ word per clause.
 Plan, per job:
 
 1. The distinct terms of all queries filter each document's distinct tokens
-   before any shuffle.  Spark broadcasts them if they are small.
-2. One shuffle by pmid gathers, per document, the query terms it contains;
-   this is stored, so the corpus is read and tokenised once.
-3. Each query is checked once per candidate document, at its *driver*
-   term: the rarest term of each word in its cheapest clause, rarity being
-   the corpus document frequency computed from the same shuffle output.
-   The check itself is a JVM higher-order expression over small arrays.  Most
-   candidates never reach it: each document carries a small bitmap of its terms,
-   in which up to three terms that the query can't do without are looked up first.
-   The driver terms are stored too: Spark knows their size and broadcasts them
-   while they are small.
-
-No step emits (query, document) pairs that fail to match, except those
-sharing the driver term, and no group holds more than one document.
+   before any shuffle.  Spark broadcasts them if they are small.  What is left
+   is stored, so the corpus is read and tokenised once.
+2. One shuffle deals the documents to blocks of about equal size, and every
+   block meets all queries, or a part of them if there are very many.
+3. In a block each term has the list of the documents that hold it.  A query
+   is answered by intersecting the lists of its terms, shortest first, so its
+   time depends on its rarer terms and no (query, document) pair is made that fails to match.
 """
 
 from __future__ import annotations
@@ -31,12 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from litmill.functions import text
+from litmill.functions import matching, text
 from litmill.session import stored, work_root
 
-# Size of the bitmap that tells which terms a document lacks, and terms of a query that are looked up in it.
-BITMAP_LONGS = 16
-LOOKED_UP = 3
+# Terms of documents in a block, about, and queries that it meets at once.
+BLOCK_TERMS = 2_000_000
+BLOCK_QUERIES = 100_000
 
 
 def folded_tokens(abstracts: DataFrame) -> Column:
@@ -136,75 +129,27 @@ def materialize(small: DataFrame) -> DataFrame:
     return small.checkpoint(eager=True)
 
 
-def _bit(term: Column) -> Column:
-    """The place of a term in the bitmap of a document."""
-    return F.pmod(F.xxhash64(term), F.lit(64 * BITMAP_LONGS)).cast("int")
-
-
-def _bitmap() -> Column:
-    """Aggregate: a bitmap with every ``place`` set, as 64-bit integers."""
-    mask = F.expr("shiftleft(1L, place % 64)")
-    return F.array(*[F.coalesce(F.bit_or(F.when(F.shiftright("place", 6) == i, mask)), F.lit(0).cast("long")) for i in range(BITMAP_LONGS)])
-
-
-def _may_hold(bitmap: Column, place: Column) -> Column:
-    """False only if the term at ``place`` is missing; a null place asks for nothing."""
-    return F.coalesce(F.getbit(F.get(bitmap, F.shiftright(place, 6)), place % 64) == 1, F.lit(True))
-
-
-def _satisfied(clauses: Column, dterms: Column) -> Column:
-    return F.forall(
-        clauses,
-        lambda c: F.exists(c, lambda w: F.forall(w, lambda t: F.array_contains(dterms, t))),
-    )
-
-
 def match_clauses(doc_terms: DataFrame, query_clauses: DataFrame) -> DataFrame:
     """``(query, pmid)`` for every document satisfying every clause of the query.
 
     ``doc_terms`` holds distinct ``(pmid, term)``; ``query_clauses`` holds
-    ``(query, clauses array<array<array<string>>>)``.  Queries without
-    clauses match nothing.
+    ``(query, clauses array<array<array<string>>>)``, each word with a term or more.
+    Queries without clauses match nothing.
     """
     qc = materialize(query_clauses.filter(F.size("clauses") > 0))
     qterms = qc.select(F.explode(F.flatten(F.flatten("clauses"))).alias("term")).distinct()
-    word_rows = qc.select("query", F.posexplode("clauses").alias("ci", "clause")).select(
-        "query", "ci", (F.size("clause") == 1).alias("required"), F.posexplode("clause").alias("wi", "word")
-    )
-
-    occ = doc_terms.join(qterms, "term", "left_semi")
-    # Written once: both the rarity statistics and the candidate check read it,
-    # so the corpus is tokenised a single time and a lost executor recomputes
-    # nothing upstream.
-    # The check takes time, not space, so its tasks are not merged when they are small.
-    spread = occ.repartition(int(occ.sparkSession.conf.get("spark.sql.shuffle.partitions")), "pmid")
-    dterms = stored(
-        spread.withColumn("place", _bit(F.col("term"))).groupBy("pmid").agg(F.collect_set("term").alias("dterms"), _bitmap().alias("bitmap")),
-        "document-terms",
-    )
-    df = dterms.select(F.explode("dterms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-
-    wt = word_rows.select("query", "ci", "wi", "required", F.explode("word").alias("term")).join(df, "term", "left")
-    cost = F.coalesce(F.col("df"), F.lit(0))
-    words = wt.groupBy("query", "ci", "wi").agg(
-        F.min_by("term", F.struct(cost, F.col("term"))).alias("driver"), F.min(cost).alias("cost")
-    )
-    clause_cost = words.groupBy("query", "ci").agg(
-        F.sum("cost").alias("ccost"), F.array_sort(F.array_distinct(F.collect_list("driver"))).alias("dset")
-    )
-    best = clause_cost.groupBy("query").agg(F.min_by("dset", F.struct("ccost", "ci")).alias("dset"))
-    # Of the terms that every match holds, the rarest tell most.
-    rarest = F.slice(F.array_sort(F.collect_set(F.when(F.col("required"), F.struct(cost.alias("cost"), "term")))), 1, LOOKED_UP)
-    places = wt.groupBy("query").agg(rarest.alias("rarest")).select("query", F.transform("rarest", lambda t: _bit(t["term"])).alias("places"))
-    drivers = stored(best.join(qc, "query").join(places, "query").select(
-        "query", "dset", "clauses", "places", F.explode("dset").alias("term")
-    ), "driver-terms")
-
-    cand = dterms.select("pmid", "dterms", "bitmap", F.explode("dterms").alias("term")).join(drivers, "term")
-    for i in range(LOOKED_UP):
-        cand = cand.filter(_may_hold(F.col("bitmap"), F.get("places", F.lit(i))))
-    first_driver = F.col("term") == F.array_min(F.filter("dset", lambda d: F.array_contains(F.col("dterms"), d)))
-    return cand.filter(first_driver & _satisfied(F.col("clauses"), F.col("dterms"))).select("query", "pmid")
+    held = stored(doc_terms.join(qterms, "term", "left_semi").select("pmid", "term"), "document-terms")
+
+    blocks = max(held.count() // BLOCK_TERMS + 1, 2 * held.sparkSession.sparkContext.defaultParallelism)
+    parts = qc.count() // BLOCK_QUERIES + 1
+    block, part = F.pmod(F.xxhash64("pmid"), F.lit(blocks)), F.pmod(F.xxhash64("query"), F.lit(parts))
+    documents = held.withColumn("meeting", F.explode(F.sequence(block * parts, block * parts + parts - 1)))
+    queries = qc.select("query", F.to_json("clauses").alias("clauses"), F.explode(F.sequence(part, part + (blocks - 1) * parts, F.lit(parts).cast("long"))).alias("meeting"))
+    # Matching takes time, not space, so small tasks are not merged.
+    met = [side.repartition(blocks * parts, "meeting").groupBy("meeting") for side in (documents, queries)]
+    pmid = held.schema["pmid"].dataType.simpleString()
+    found = met[0].cogroup(met[1]).applyInArrow(matching.match_block, f"query string, pmids array<{pmid}>")
+    return found.select("query", F.explode("pmids").alias("pmid"))
 
 
 def local_search(abstracts: DataFrame, queries: DataFrame) -> DataFrame:
