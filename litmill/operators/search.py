@@ -163,8 +163,11 @@ def search_any_of_groups(abstracts: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def query_hit_counts(queries: DataFrame, hits: DataFrame, keyword: str = "syndrome") -> DataFrame:
-    """Distinct matching pmids per query, 0 for queries without hits, and the keyword flag."""
-    counts = hits.groupBy("query").agg(F.count_distinct("pmid").alias("hit_count"))
+    """Matching pmids per query, 0 for queries without hits, and the keyword flag.
+
+    ``hits`` holds each ``(query, pmid)`` once, as the searches give them, so they are counted where they are.
+    """
+    counts = hits.groupBy("query").agg(F.count("pmid").alias("hit_count"))
     return (
         queries.select("query").distinct()
         .join(counts, "query", "left")

@@ -6,6 +6,7 @@ All rows are made up for the test.
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 import pytest
@@ -22,6 +23,7 @@ VOCABULARY = f"<R>{''.join(f'<Disorder><Name>{n}</Name></Disorder>' for n in NAM
 # What each search gives, one tuple for each row.
 RESULTS = {
     "search_any_of_groups": {("Red fever", 1), ("Red fever", 2), ("Fever", 1), ("Fever", 2), ("Fever", 3), ("(Blue or red) skin", 2)},
+    "query_hit_counts": {("Red fever", 2, False), ("Fever", 3, False), ("Blue skin", 0, False), ("(Blue or red) skin", 0, False)},
 }
 
 
@@ -41,6 +43,11 @@ def test_many_blocks_and_parts(spark, folder, monkeypatch, job):
     assert len(rows) == len(RESULTS[job]) and set(rows) == RESULTS[job]
 
 
+def test_hits_are_counted_where_they_are(spark, folder):
+    plan = jobs.query_hit_counts(spark, folder)._jdf.queryExecution().toString()
+    assert "partial_count(pmid" in plan and not re.search(r"keys=\[query#\d+, pmid#", plan)
+
+
 def test_block_by_hand():
     held = {None: "a b", 7: "a c c", 8: "b c", **{n: "common" for n in range(100, 200)}, 150: "common a"}
     documents = pa.table({"pmid": pa.array([p for p, t in held.items() for _ in t.split()], pa.int64()), "term": [w for t in held.values() for w in t.split()]})
