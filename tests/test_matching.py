@@ -20,10 +20,11 @@ from test_table_folders import TABLES
 NAMES = ["Red fever", "Blue skin", "Fever", "Blue or red skin"]
 VOCABULARY = f"<R>{''.join(f'<Disorder><Name>{n}</Name></Disorder>' for n in NAMES)}</R>"
 
-# What each search gives, one tuple for each row.
+# What each search gives: the first five columns of each row.
 RESULTS = {
     "search_any_of_groups": {("Red fever", 1), ("Red fever", 2), ("Fever", 1), ("Fever", 2), ("Fever", 3), ("(Blue or red) skin", 2)},
     "query_hit_counts": {("Red fever", 2, False), ("Fever", 3, False), ("Blue skin", 0, False), ("(Blue or red) skin", 0, False)},
+    "query_fulltext_coverage": {("Red fever", 2, 1, 1, 0), ("Fever", 3, 1, 1, 1), ("Blue skin", 0, 0, 0, 0), ("(Blue or red) skin", 0, 0, 0, 0)},
 }
 
 
@@ -39,7 +40,7 @@ def folder(spark, tmp_path_factory):
 def test_many_blocks_and_parts(spark, folder, monkeypatch, job):
     monkeypatch.setattr(search, "BLOCK_TERMS", 1)
     monkeypatch.setattr(search, "BLOCK_QUERIES", 2)
-    rows = [tuple(r) for r in getattr(jobs, job)(spark, folder).collect()]
+    rows = [tuple(tuple(v) if isinstance(v, list) else v for v in r[:5]) for r in getattr(jobs, job)(spark, folder).collect()]
     assert len(rows) == len(RESULTS[job]) and set(rows) == RESULTS[job]
 
 
