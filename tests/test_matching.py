@@ -25,6 +25,7 @@ RESULTS = {
     "search_any_of_groups": {("Red fever", 1), ("Red fever", 2), ("Fever", 1), ("Fever", 2), ("Fever", 3), ("(Blue or red) skin", 2)},
     "query_hit_counts": {("Red fever", 2, False), ("Fever", 3, False), ("Blue skin", 0, False), ("(Blue or red) skin", 0, False)},
     "query_fulltext_coverage": {("Red fever", 2, 1, 1, 0), ("Fever", 3, 1, 1, 1), ("Blue skin", 0, 0, 0, 0), ("(Blue or red) skin", 0, 0, 0, 0)},
+    "query_year_trend": {("Red fever", 2020, 1, 1, 1), ("Red fever", 2021, 1, 0, 2), ("Fever", 2020, 1, 1, 1), ("Fever", 2021, 2, 0, 3)},
 }
 
 
