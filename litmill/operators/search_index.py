@@ -25,6 +25,8 @@ from litmill.sources.sinks import is_complete
 
 BUCKETS = 32
 _LISTS = "number long, buckets int, segments array<string>"
+# Documents without a term leave no postings, from which Spark could tell the columns.
+_PARTS = {"documents": "pmid long, digest binary", "postings": "pmid long, term string, bucket int"}
 
 
 class SearchIndex:
@@ -44,7 +46,7 @@ class SearchIndex:
         return F.pmod(F.xxhash64(term), F.lit(self.buckets)).cast("int")
 
     def _read(self, segment: str, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{segment}/{part}")
+        return self.spark.read.schema(_PARTS[part]).parquet(f"{self.path}/{segment}/{part}")
 
     def _write(self, documents: DataFrame, postings: DataFrame) -> str:
         segment = f"segment-{uuid.uuid4().hex}"

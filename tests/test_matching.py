@@ -27,6 +27,7 @@ RESULTS = {
     "query_fulltext_coverage": {("Red fever", 2, 1, 1, 0), ("Fever", 3, 1, 1, 1), ("Blue skin", 0, 0, 0, 0), ("(Blue or red) skin", 0, 0, 0, 0)},
     "query_year_trend": {("Red fever", 2020, 1, 1, 1), ("Red fever", 2021, 1, 0, 2), ("Fever", 2020, 1, 1, 1), ("Fever", 2021, 2, 0, 3)},
     "topic_corpus": {(1, ("Fever", "Red fever"), 2, "PMC1", "PMC0/1.xml"), (2, ("Fever", "Red fever"), 2, None, None), (3, ("Fever",), 1, None, None)},
+    "search_index_refresh": {("Red fever", 1), ("Red fever", 2), ("Fever", 1), ("Fever", 2), ("Fever", 3)},
 }
 
 
